@@ -88,3 +88,45 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._version_path(name, version))
         return version
+
+
+class AppendLog:
+    """An append-only table written one batch folder at a time.
+
+    ``<root>/<name>/batch=<id>/`` holds the rows of one micro-batch.  A
+    replayed batch whose folder already committed is skipped, which makes a
+    ``foreachBatch`` sink exactly-once; readers only see committed batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._fs, self._base = _filesystem(self.root)
+
+    def _committed(self, name: str) -> list[tuple[int, str]]:
+        selector = pafs.FileSelector(f"{self._base}/{name}", allow_not_found=True)
+        found = []
+        for info in self._fs.get_file_info(selector):
+            leaf = info.base_name
+            if info.type != pafs.FileType.Directory or not leaf.startswith("batch="):
+                continue
+            if self._fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
+                found.append((int(leaf[len("batch="):]), f"{self.root}/{name}/{leaf}"))
+        return sorted(found)
+
+    def batches(self, name: str) -> list[int]:
+        return [batch for batch, _ in self._committed(name)]
+
+    def append(self, name: str, batch_id: int, df: DataFrame) -> bool:
+        """Write ``df`` as batch ``batch_id``; False when that batch already committed."""
+        if batch_id in self.batches(name):
+            return False
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch_id:010d}")
+        return True
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """All committed batches of ``name`` (an empty frame of ``schema`` when none)."""
+        paths = [path for _, path in self._committed(name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
