@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.pairs import DEFAULT_BLOCK_ROWS, mirror, within_group_pairs
+from reelrank.functions.ranking import rank_top
+from reelrank.operators.pairs import DEFAULT_BLOCK_ROWS, group_sizes, mirror, within_group_pairs
 
 
 def user_histories(ratings: DataFrame) -> DataFrame:
@@ -34,10 +35,14 @@ def approx_item_popularity(ratings: DataFrame, relative_sd: float = 0.01) -> Dat
 
 
 def filter_min_history(rated: DataFrame, min_items: int = 2) -> DataFrame:
-    """Rows of users with at least ``min_items`` distinct movies."""
-    per_user = Window.partitionBy("user_id")
-    return (rated.withColumn("_n", F.count(F.lit(1)).over(per_user))
-            .where(F.col("_n") >= min_items).drop("_n"))
+    """Rows of users with at least ``min_items`` rows (one row per movie in ``rated``).
+
+    Users are counted with a map-side combined aggregation and the rows
+    kept with a semi-join, so a very active user is never gathered into one
+    task.
+    """
+    active = group_sizes(rated, "user_id").where(F.col("group_size") >= min_items)
+    return rated.join(active.select("user_id"), "user_id", "left_semi").select(*rated.columns)
 
 
 def item_pairs(rated: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -80,6 +85,36 @@ def item_cooccurrence(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS)
     return mirror(cooccurrence_half(interaction_pairs(ratings, block_rows)))
 
 
+def capped_item_cooccurrence(ratings: DataFrame, max_history: int | None = None,
+                             block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Co-occurrence graph in which each user contributes at most ``max_history`` movies.
+
+    A user with ``d`` movies adds ``d²/2`` pairs, so a few heavy users can
+    dominate both the cost and the graph.  With a cap, only each user's
+    ``max_history`` most recently rated movies (latest ``rated_at`` of the
+    pair, lower movie id on ties) form pairs.  Their weight still uses the
+    user's full distinct count ``d(u)``, so every capped edge weight is at
+    most its uncapped weight.  ``max_history=None`` is the plain graph.
+
+    The per-user top list is a window limit, which Spark evaluates partially
+    on each map task before the shuffle, so a heavy user sends at most
+    ``max_history`` rows per task rather than their whole history.
+    """
+    if max_history is None:
+        return item_cooccurrence(ratings, block_rows)
+    latest = (ratings.groupBy("user_id", "movie_id")
+              .agg(F.max("rated_at").alias("last_rated_at")))
+    full_counts = group_sizes(latest, "user_id").withColumnRenamed("group_size", "d")
+    kept = (rank_top(latest, "user_id", "last_rated_at", "movie_id", max_history, decimals=None)
+            .join(full_counts, "user_id")
+            .select("user_id", "movie_id", "d"))
+    pairs = within_group_pairs(kept, "user_id", "movie_id", ["d"], block_rows)
+    half = (pairs.groupBy(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"))
+            .agg(F.sum(F.lit(1.0) / F.log1p(F.col("src_d").cast("double"))).alias("weight"),
+                 F.count(F.lit(1)).alias("support")))
+    return mirror(half)
+
+
 def rating_matrix_wide(rated: DataFrame, movie_ids: list[int]) -> DataFrame:
     """Dense rows ``user_id, r<id>...`` for the given movies, 0.0 where unrated.
 

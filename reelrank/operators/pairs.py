@@ -14,13 +14,23 @@ pairs, and the blocks of one hot group spread over many tasks.  Small groups
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows per hash chunk; bounds the pairs one join key can produce to about 1M.
 DEFAULT_BLOCK_ROWS = 1024
 
 
+def group_sizes(df: DataFrame, group: str) -> DataFrame:
+    """``group, group_size``: rows per group.
+
+    A grouped count combines map-side, so even a group holding a third of
+    all rows costs one small partial count per map task, unlike a window
+    count, which would pull the whole group into one task.
+    """
+    return df.groupBy(group).agg(F.count(F.lit(1)).alias("group_size"))
+
+
 def within_group_pairs(df: DataFrame, group: str, member: str, payload: list[str] | None = None,
                        block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """All pairs ``src < dst`` of distinct members sharing a ``group``.
@@ -30,7 +40,9 @@ def within_group_pairs(df: DataFrame, group: str, member: str, payload: list[str
     payload column ``p``, and ``group_size`` (the group's row count).
     """
     payload = list(payload or [])
-    sized = df.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy(group)))
+    # The size table has one row per group; joining it back to a hot group
+    # is split across tasks by adaptive skew-join handling.
+    sized = df.join(group_sizes(df, group), group)
     n_chunks = F.greatest(F.lit(1), F.ceil(F.col("group_size") / F.lit(block_rows))).cast("int")
     chunked = (sized.withColumn("_chunks", n_chunks)
                .withColumn("_chunk", F.pmod(F.xxhash64(F.col(member)),

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import fm as fm_ops
+from reelrank.operators.approx_neighbors import (
+    approx_item_neighbors_sampled,
+    approx_movie_vector_neighbors,
+)
 from reelrank.operators import metrics
 from reelrank.operators.cleaning import (
     ingest_report,
@@ -24,6 +28,7 @@ from reelrank.operators.cleaning import (
 from reelrank.operators.interactions import (
     approx_item_popularity,
     candidate_items,
+    capped_item_cooccurrence,
     filter_min_history,
     item_cooccurrence,
     item_pairs,
@@ -74,6 +79,10 @@ from reelrank.storage import TableStore
 # Split point between the stored history and the update batch of the
 # incremental and refresh jobs.
 UPDATE_CUTOFF = datetime.datetime(2024, 7, 1, tzinfo=datetime.timezone.utc)
+# History cap of the capped co-occurrence job: movies per user.
+HISTORY_CAP = 1000
+# Estimated cosine a sampled item neighbour must reach to be kept.
+STRONG_SIMILARITY = 0.3
 # Held-out examples of the FM jobs: row ids ending in this character.
 HOLDOUT_SUFFIX = "0"
 # Feature files meant as test data end in this suffix.
@@ -202,6 +211,10 @@ def item_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_cooccurrence(_ratings(spark, tables_dir))
 
 
+def capped_item_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capped_item_cooccurrence(_ratings(spark, tables_dir), HISTORY_CAP)
+
+
 def candidate_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidate_items(_ratings(spark, tables_dir))
 
@@ -256,6 +269,15 @@ def movie_vector_neighbors_job(spark: SparkSession, tables_dir: str) -> DataFram
     return movie_vector_neighbors(read_table(spark, tables_dir, "movie_vectors"), 10)
 
 
+def approx_movie_vector_neighbors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_movie_vector_neighbors(read_table(spark, tables_dir, "movie_vectors"), 10)
+
+
+def approx_item_neighbors_sampled_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_item_neighbors_sampled(rating_matrix(_ratings(spark, tables_dir)),
+                                         STRONG_SIMILARITY)
+
+
 def related_movies_with_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "related_movies")
     related = related_movies_with_titles(item_neighbors_iuf(_ratings(spark, tables_dir), 10),
