@@ -20,17 +20,27 @@ ID_TRIM_CHARS = " \t\r"
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``file, line_no, line`` rows, ``line_no`` from 1 per file.
 
-    Line order inside a file is recovered from the split offset and the
-    row's position within its split, so files that Spark splits into several
-    tasks still number correctly.
+    A large file is read as many splits in parallel, and no step gathers a
+    whole file into one task.  Within a split, rows keep their order and
+    their ids from ``monotonically_increasing_id`` are consecutive, so a
+    line's number is the count of lines in the file's earlier splits plus
+    its offset inside its own split.  The earlier-split counts are a prefix
+    sum over a table with one row per split, which is then joined back.
     """
     raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"))
-    order = Window.partitionBy("file").orderBy("_block", "_pos")
-    return raw.select("file", F.row_number().over(order).cast("long").alias("line_no"), "line")
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = (raw.groupBy("_path", "_block")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    line_no = F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)
+    return (raw.join(splits, ["_path", "_block"])
+            .select("file", line_no.cast("long").alias("line_no"), "line"))
 
 
 def _integer_field(field: Column) -> Column:

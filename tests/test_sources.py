@@ -71,3 +71,22 @@ def test_read_text_lines_numbers_lines(spark, tmp_path):
     path.write_text("1\t2\n3\t4\n\n5\t6\n")
     got = rows(read_text_lines(spark, str(path)), "line_no", "line")
     assert got == [(1, "1\t2"), (2, "3\t4"), (3, ""), (4, "5\t6")]
+
+
+def test_read_text_lines_numbers_across_splits(spark, tmp_path):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.data").write_text("".join(f"a{i:05d}\n" for i in range(3000)))
+    (folder / "b.data").write_text("".join(f"b{i:05d}\n" for i in range(700)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Tiny splits: the first file is read by several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_text_lines(spark, str(folder))
+        assert lines.rdd.getNumPartitions() > 2
+        got = rows(lines, "file", "line_no", "line")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = sorted([("a.data", i + 1, f"a{i:05d}") for i in range(3000)]
+                  + [("b.data", i + 1, f"b{i:05d}") for i in range(700)])
+    assert got == want
