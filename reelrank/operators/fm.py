@@ -1,8 +1,9 @@
 """Factorization-machine classifiers: scaling, scoring, loss, gradient and training.
 
-Scoring, loss and the exact mean gradient are array expressions evaluated
-row by row in the JVM and averaged with Spark aggregates, so they scale with
-the example table.  Model tables are small parameter tables (one row per
+Scoring and loss are array expressions evaluated row by row in the JVM and
+averaged with Spark aggregates.  The exact mean gradient, which needs every
+parameter of every row, reduces each Arrow batch to one summed gradient per
+model with NumPy matrix products before Spark adds the partial sums.  Model tables are small parameter tables (one row per
 model); they are attached with a cross join that Spark broadcasts when its
 size statistics allow it and runs as a nested-loop join otherwise.
 Training uses MLlib's distributed ``FMClassifier``.
@@ -10,10 +11,12 @@ Training uses MLlib's distributed ``FMClassifier``.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.fm import factor_sums, fm_raw, logistic_loss, positive_class, sigmoid
+from reelrank.functions.fm import fm_raw, logistic_loss, positive_class, sigmoid
 from reelrank.session import ensure_checkpoint_dir
 
 MODEL_COLUMNS = ["w0", "w", "v"]
@@ -83,39 +86,68 @@ def fm_log_loss(examples: DataFrame, models: DataFrame) -> DataFrame:
             .groupBy("model_id").agg(F.avg("loss").alias("log_loss")))
 
 
+_PARTIAL_SCHEMA = "model_id long, n int, k int, n_rows long, total array<double>"
+
+
+def _feature_matrix(features, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``features`` with exactly ``n`` non-null values, and their positions."""
+    keep = [i for i, f in enumerate(features)
+            if f is not None and len(f) == n and not any(v is None for v in f)]
+    if not keep:
+        return np.zeros((0, n)), np.array(keep, dtype=np.int64)
+    return np.array([features[i] for i in keep], dtype=np.float64), np.array(keep)
+
+
+def _gradient_partials(batches):
+    """Per batch and model: the number of usable rows and the summed flat gradient."""
+    for pdf in batches:
+        for model_id, part in pdf.groupby("model_id", sort=False):
+            first = part.iloc[0]
+            w = np.asarray(first["w"], dtype=np.float64)
+            v = np.array([list(row) for row in first["v"]], dtype=np.float64).reshape(len(w), -1)
+            n, k = v.shape
+            x, kept = _feature_matrix(list(part["features"]), n)
+            if len(kept) == 0:
+                continue
+            y = 2.0 * part["label"].to_numpy(dtype=np.float64)[kept] - 1.0
+            q = x @ v
+            x2 = x * x
+            raw = float(first["w0"]) + x @ w + 0.5 * ((q * q).sum(axis=1) - (x2 @ (v * v)).sum(axis=1))
+            with np.errstate(over="ignore"):
+                g = (1.0 / (1.0 + np.exp(-(y * raw))) - 1.0) * y
+            grad_v = x.T @ (g[:, None] * q) - v * (x2.T @ g)[:, None]
+            total = np.concatenate([[g.sum()], x.T @ g, grad_v.ravel()])
+            yield pd.DataFrame({"model_id": [int(model_id)], "n": [n], "k": [k],
+                                "n_rows": [len(kept)], "total": [total]})
+
+
 def fm_gradient(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Exact mean logistic-loss gradient, long form ``model_id, param, feature, factor, gradient``.
 
     Per example, with ``g = (σ(y·raw) − 1)·y``: ``∂w0 = g``, ``∂w_i = g·x_i``
-    and ``∂v_if = g·(x_i·q_f − v_if·x_i²)``.  Every example row emits one
-    entry per parameter and a grouped average (with map-side partial
-    aggregation) takes the mean.
+    and ``∂v_if = g·(x_i·q_f − v_if·x_i²)``.  Each Arrow batch of (example,
+    model) rows is reduced with matrix products to one summed gradient
+    vector per model, so a task emits a handful of rows however many
+    examples it reads; Spark then adds the partial sums per parameter and
+    divides by the row count.  An example whose feature count does not match
+    the model, or with a null feature, has no defined output and adds nothing.
     """
-    y = F.lit(2.0) * F.col("label") - F.lit(1.0)
-    terms = (_with_models(examples, models)
-             .select("model_id", "features", "w0", "w", "v", y.alias("y"))
-             .withColumn("q", factor_sums("features", "v"))
-             .withColumn("raw", fm_raw("features", "w0", "w", "v", F.col("q")))
-             .withColumn("g", (sigmoid(F.col("y") * F.col("raw")) - F.lit(1.0)) * F.col("y")))
-    g, q = F.col("g"), F.col("q")
+    partials = (_with_models(examples, models)
+                .select("model_id", "features", "label", "w0", "w", "v")
+                .mapInPandas(_gradient_partials, _PARTIAL_SCHEMA))
+    entries = (partials.select("model_id", "n", "k", "n_rows",
+                               F.posexplode("total").alias("pos", "value"))
+               .groupBy("model_id", "n", "k", "pos")
+               .agg((F.sum("value") / F.sum("n_rows")).alias("gradient")))
+    pos, n, k = F.col("pos"), F.col("n"), F.col("k")
+    v_index = pos - n - F.lit(1)
     null_int = F.lit(None).cast("int")
-
-    def entry(param: str, feature, factor, value):
-        return F.struct(F.lit(param).alias("param"), feature.alias("feature"),
-                        factor.alias("factor"), value.alias("gradient"))
-
-    w0_entries = F.array(entry("w0", null_int, null_int, g))
-    w_entries = F.transform("features", lambda x, i: entry("w", i, null_int, g * x))
-    x = F.col("features")
-    v_entries = F.flatten(F.transform(
-        F.col("v"),
-        lambda vi, i: F.transform(
-            vi, lambda vif, f: entry("v", i, f, g * (x[i] * q[f] - vif * x[i] * x[i])))))
-    entries = F.concat(w0_entries, w_entries, v_entries)
-    return (terms.select("model_id", F.explode(entries).alias("e"))
-            .groupBy("model_id", F.col("e.param").alias("param"),
-                     F.col("e.feature").alias("feature"), F.col("e.factor").alias("factor"))
-            .agg(F.avg("e.gradient").alias("gradient")))
+    param = F.when(pos == 0, F.lit("w0")).when(pos <= n, F.lit("w")).otherwise(F.lit("v"))
+    feature = (F.when(pos == 0, null_int).when(pos <= n, (pos - 1).cast("int"))
+               .otherwise(F.floor(v_index / k).cast("int")))
+    factor = F.when(pos <= n, null_int).otherwise(F.pmod(v_index, k).cast("int"))
+    return entries.select("model_id", param.alias("param"), feature.alias("feature"),
+                          factor.alias("factor"), "gradient")
 
 
 def gradient_arrays(gradient: DataFrame) -> DataFrame:

@@ -46,6 +46,18 @@ def test_log_loss_and_gradient(spark):
             assert grad[("v", i, f)] == pytest.approx(value, abs=1e-6)
 
 
+def test_gradient_ignores_rows_without_an_output(spark):
+    # A row of the wrong length and a row with a null feature have no raw output.
+    odd = [("e", 1.0, [1.0, 2.0]), ("f", 0.0, [1.0, None, 0.0])]
+    examples = spark.createDataFrame(EXAMPLES + odd, EXAMPLE_DDL)
+    models = spark.createDataFrame([MODEL, (2,) + MODEL[1:]], MODEL_DDL)
+    grad = fm.fm_gradient(examples, models).collect()
+    assert len(grad) == 2 * (1 + 3 + 3 * 2)
+    for r in grad:
+        if (r["param"], r["feature"], r["factor"]) == ("w0", None, None):
+            assert r["gradient"] == pytest.approx(0.041270, abs=1e-6)
+
+
 def test_gradient_matches_finite_differences(spark):
     examples, models = _data(spark)
     grad = fm.fm_gradient(examples, models)
