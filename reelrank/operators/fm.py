@@ -89,27 +89,20 @@ def fm_log_loss(examples: DataFrame, models: DataFrame) -> DataFrame:
 _PARTIAL_SCHEMA = "model_id long, n int, k int, n_rows long, total array<double>"
 
 
-def _feature_matrix(features, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``features`` with exactly ``n`` non-null values, and their positions."""
-    keep = [i for i, f in enumerate(features)
-            if f is not None and len(f) == n and not any(v is None for v in f)]
-    if not keep:
-        return np.zeros((0, n)), np.array(keep, dtype=np.int64)
-    return np.array([features[i] for i in keep], dtype=np.float64), np.array(keep)
-
-
 def _gradient_partials(batches):
-    """Per batch and model: the number of usable rows and the summed flat gradient."""
+    """Per batch and model: the number of rows and the summed flat gradient.
+
+    Rows arrive filtered to those with a defined output: as many features
+    as the model has weights, none of them null.
+    """
     for pdf in batches:
         for model_id, part in pdf.groupby("model_id", sort=False):
             first = part.iloc[0]
             w = np.asarray(first["w"], dtype=np.float64)
             v = np.array([list(row) for row in first["v"]], dtype=np.float64).reshape(len(w), -1)
             n, k = v.shape
-            x, kept = _feature_matrix(list(part["features"]), n)
-            if len(kept) == 0:
-                continue
-            y = 2.0 * part["label"].to_numpy(dtype=np.float64)[kept] - 1.0
+            x = np.array([list(f) for f in part["features"]], dtype=np.float64).reshape(-1, n)
+            y = 2.0 * part["label"].to_numpy(dtype=np.float64) - 1.0
             q = x @ v
             x2 = x * x
             raw = float(first["w0"]) + x @ w + 0.5 * ((q * q).sum(axis=1) - (x2 @ (v * v)).sum(axis=1))
@@ -118,7 +111,7 @@ def _gradient_partials(batches):
             grad_v = x.T @ (g[:, None] * q) - v * (x2.T @ g)[:, None]
             total = np.concatenate([[g.sum()], x.T @ g, grad_v.ravel()])
             yield pd.DataFrame({"model_id": [int(model_id)], "n": [n], "k": [k],
-                                "n_rows": [len(kept)], "total": [total]})
+                                "n_rows": [len(y)], "total": [total]})
 
 
 def fm_gradient(examples: DataFrame, models: DataFrame) -> DataFrame:
@@ -132,7 +125,10 @@ def fm_gradient(examples: DataFrame, models: DataFrame) -> DataFrame:
     divides by the row count.  An example whose feature count does not match
     the model, or with a null feature, has no defined output and adds nothing.
     """
+    defined = ((F.size("features") == F.size("w"))
+               & ~F.exists("features", lambda value: value.isNull()))
     partials = (_with_models(examples, models)
+                .where(defined)
                 .select("model_id", "features", "label", "w0", "w", "v")
                 .mapInPandas(_gradient_partials, _PARTIAL_SCHEMA))
     entries = (partials.select("model_id", "n", "k", "n_rows",
