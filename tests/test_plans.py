@@ -28,3 +28,15 @@ def test_scan_is_pruned_and_filtered(spark, data_dir):
 def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
     ratings = read_table(spark, str(data_dir / "sf0.001"), "ratings")
     assert "WindowGroupLimit" in _plan(recommend_item_implicit(ratings))
+
+
+def test_command_line_runner_writes_the_result(spark, data_dir, tmp_path):
+    from reelrank.plans.run import available_jobs, main
+
+    assert {"recommend_item_implicit", "fm_fit", "approx_movie_vector_neighbors"} <= set(
+        available_jobs())
+    out = tmp_path / "popularity"
+    main(["item_popularity", str(data_dir / "sf0.001"), str(out)])
+    written = spark.read.parquet(str(out))
+    assert written.columns == ["movie_id", "n_users"]
+    assert written.count() == jobs.item_popularity_job(spark, str(data_dir / "sf0.001")).count()
