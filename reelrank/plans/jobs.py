@@ -17,6 +17,7 @@ from reelrank.operators import fm as fm_ops
 from reelrank.operators.approx_neighbors import (
     approx_item_neighbors_sampled,
     approx_movie_vector_neighbors,
+    approx_user_neighbors,
 )
 from reelrank.operators import metrics
 from reelrank.operators.cleaning import (
@@ -273,6 +274,10 @@ def approx_movie_vector_neighbors_job(spark: SparkSession, tables_dir: str) -> D
     return approx_movie_vector_neighbors(read_table(spark, tables_dir, "movie_vectors"), 10)
 
 
+def approx_user_neighbors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_user_neighbors(rating_matrix(_ratings(spark, tables_dir)), 10)
+
+
 def approx_item_neighbors_sampled_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_item_neighbors_sampled(rating_matrix(_ratings(spark, tables_dir)),
                                          STRONG_SIMILARITY)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from reelrank.operators.approx_neighbors import (
     approx_item_neighbors_sampled,
     approx_movie_vector_neighbors,
+    approx_user_neighbors,
 )
 from reelrank.operators.cleaning import rating_matrix
 from reelrank.operators.interactions import capped_item_cooccurrence, item_cooccurrence
+from reelrank.operators.recommend import user_neighbors_cosine
 from reelrank.operators.similarity import item_similarity_cosine
 from reelrank.operators.vector_neighbors import movie_vector_neighbors
 from reelrank.sources.tables import read_table
@@ -176,3 +178,40 @@ def test_uncapped_cooccurrence_is_the_plain_graph(spark):
     plain = rows(item_cooccurrence(df), "src_id", "dst_id", "support")
     assert rows(capped_item_cooccurrence(df, None), "src_id", "dst_id", "support") == plain
     assert rows(capped_item_cooccurrence(df, 100), "src_id", "dst_id", "support") == plain
+
+
+def test_approx_user_neighbors_against_exact(spark):
+    # Users in four taste groups, plus a one-movie user, a user with a copy of
+    # another's ratings, and a user sharing no movie with anyone.
+    rng = random.Random(9)
+    data = []
+    for user in range(160):
+        group = user % 4
+        for movie in rng.sample(range(group * 30, group * 30 + 40), 12):
+            data.append((user, movie, float(rng.randint(1, 5))))
+    data += [(500, 3, 4.0)]
+    data += [(501, m, r) for u, m, r in data if u == 7]
+    data += [(502, 999, 5.0), (502, 998, 1.0)]
+    ratings = _ratings(spark, data)
+    rated = rating_matrix(ratings)
+    exact = {}
+    for r in user_neighbors_cosine(ratings, 10).collect():
+        exact.setdefault(r["src_id"], {})[r["dst_id"]] = r["sim"]
+    got = {}
+    for r in approx_user_neighbors(rated, 10, bucket_rows=32, block_rows=16).collect():
+        got.setdefault(r["src_id"], []).append((r["rank"], r["dst_id"], r["sim"]))
+    assert 502 not in got
+    recalls = []
+    for src, neighbours in got.items():
+        ranked = sorted(neighbours)
+        assert [rank for rank, _, _ in ranked] == list(range(1, len(ranked) + 1))
+        assert src not in {dst for _, dst, _ in ranked}
+        keys = [(-round(sim, 9), dst) for _, dst, sim in ranked]
+        assert keys == sorted(keys)
+    for src, wanted in exact.items():
+        found = {dst: sim for _, dst, sim in got.get(src, [])}
+        for dst, sim in found.items():
+            if dst in wanted:
+                assert sim == pytest.approx(wanted[dst], abs=1e-9)
+        recalls.append(len(set(found) & set(wanted)) / len(wanted))
+    assert sum(recalls) / len(recalls) >= 0.9
