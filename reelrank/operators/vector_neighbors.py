@@ -82,7 +82,13 @@ def _best(src_ids: np.ndarray, dst_ids: np.ndarray, sims: np.ndarray, k: int) ->
     return pd.concat(rows, ignore_index=True)
 
 
-def _block_kernel(k: int):
+def block_top_k_kernel(k: int):
+    """``applyInPandas`` kernel for one block pair ``(_lo, _hi)``: per-source best ``k`` and ties.
+
+    Rows carry ``movie_id, embedding, _block, _lo, _hi``; rows of block
+    ``_lo`` are compared with rows of block ``_hi`` (or with each other when
+    the two are equal).
+    """
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
         a_rows = pdf[pdf["_block"] == lo]
@@ -110,5 +116,5 @@ def movie_vector_neighbors(vectors: DataFrame, k: int = 10,
               .select("movie_id", "embedding", "_block",
                       F.least("_block", "_other").alias("_lo"),
                       F.greatest("_block", "_other").alias("_hi")))
-    candidates = blocks.groupBy("_lo", "_hi").applyInPandas(_block_kernel(k), _CANDIDATE_SCHEMA)
+    candidates = blocks.groupBy("_lo", "_hi").applyInPandas(block_top_k_kernel(k), _CANDIDATE_SCHEMA)
     return rank_top(candidates, "src_id", "sim", "dst_id", k).select("src_id", "dst_id", "sim", "rank")
