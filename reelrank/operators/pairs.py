@@ -5,10 +5,11 @@ a large share of all rows.  A plain self-join on the group key would send all
 of that group's pairs through one task.  Instead each group of ``n`` rows is
 cut into ``s = ceil(n / block_rows)`` hash chunks and the pairs are produced
 block by block: block ``(a, b)`` with ``a <= b`` joins chunk ``a`` with chunk
-``b``.  Every row is copied to the ``s`` blocks that involve its chunk, so a
-block holds at most ``2·block_rows`` rows and yields at most ``block_rows²``
-pairs, and the blocks of one hot group spread over many tasks.  Small groups
-(``s = 1``) are neither copied nor split.  The equi-join key is
+``b``.  A row of chunk ``c`` is copied ``s + 1`` times (as the low end of
+``s − c`` blocks and the high end of ``c + 1``), so a block joins at most
+``block_rows`` rows with ``block_rows`` rows, and the blocks of one hot group
+spread over many tasks.  A small group (``s = 1``) is a single block, an
+ordinary self-join.  The equi-join key is
 ``(group, a, b)``; no cross join is involved and every pair comes out once.
 """
 
@@ -38,6 +39,11 @@ def within_group_pairs(df: DataFrame, group: str, member: str, payload: list[str
     ``df`` must hold one row per (group, member).  The result has columns
     ``group``, ``src``, ``dst``, ``src_<p>`` and ``dst_<p>`` for every
     payload column ``p``, and ``group_size`` (the group's row count).
+
+    In block ``(a, b)`` the left side holds only chunk ``a`` and the right
+    side only chunk ``b``, so an off-diagonal block joins exactly the pairs
+    it owns; each is then ordered as (smaller, larger) member.  A diagonal
+    block keeps the pairs with the left member smaller.
     """
     payload = list(payload or [])
     # The size table has one row per group; joining it back to a hot group
@@ -46,23 +52,29 @@ def within_group_pairs(df: DataFrame, group: str, member: str, payload: list[str
     n_chunks = F.greatest(F.lit(1), F.ceil(F.col("group_size") / F.lit(block_rows))).cast("int")
     chunked = (sized.withColumn("_chunks", n_chunks)
                .withColumn("_chunk", F.pmod(F.xxhash64(F.col(member)),
-                                            F.col("_chunks").cast("long")).cast("int"))
-               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
-               .withColumn("_lo", F.least("_chunk", "_other"))
-               .withColumn("_hi", F.greatest("_chunk", "_other")))
-    left = chunked.select(group, "_lo", "_hi", "group_size",
-                          F.col(member).alias("src"), F.col("_chunk").alias("_src_chunk"),
-                          *[F.col(p).alias(f"src_{p}") for p in payload])
-    right = chunked.select(group, "_lo", "_hi",
-                           F.col(member).alias("dst"), F.col("_chunk").alias("_dst_chunk"),
-                           *[F.col(p).alias(f"dst_{p}") for p in payload])
+                                            F.col("_chunks").cast("long")).cast("int")))
+    # Chunk c is the low end of blocks (c, c..s-1) and the high end of (0..c, c).
+    left = (chunked
+            .withColumn("_hi", F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)))
+            .select(group, F.col("_chunk").alias("_lo"), "_hi", "group_size",
+                    F.col(member).alias("_x"), *[F.col(p).alias(f"_x_{p}") for p in payload]))
+    right = (chunked
+             .withColumn("_lo", F.explode(F.sequence(F.lit(0), F.col("_chunk"))))
+             .select(group, "_lo", F.col("_chunk").alias("_hi"),
+                     F.col(member).alias("_y"), *[F.col(p).alias(f"_y_{p}") for p in payload]))
     joined = left.join(right, [group, "_lo", "_hi"])
-    # A pair of two chunks is made only in their off-diagonal block.
-    once = (F.col("src") < F.col("dst")) & (
-        (F.col("_lo") == F.col("_hi")) | (F.col("_src_chunk") != F.col("_dst_chunk")))
-    return joined.where(once).select(
-        group, "src", "dst",
-        *[f"src_{p}" for p in payload], *[f"dst_{p}" for p in payload], "group_size")
+    owned = (F.col("_lo") < F.col("_hi")) | (F.col("_x") < F.col("_y"))
+    x_first = F.col("_x") < F.col("_y")
+
+    def ordered(first: str, second: str):
+        return F.when(x_first, F.col(first)).otherwise(F.col(second))
+
+    return joined.where(owned).select(
+        group,
+        ordered("_x", "_y").alias("src"), ordered("_y", "_x").alias("dst"),
+        *[ordered(f"_x_{p}", f"_y_{p}").alias(f"src_{p}") for p in payload],
+        *[ordered(f"_y_{p}", f"_x_{p}").alias(f"dst_{p}") for p in payload],
+        "group_size")
 
 
 def mirror(df: DataFrame, src: str = "src_id", dst: str = "dst_id") -> DataFrame:
