@@ -15,11 +15,15 @@ ordinary self-join.  The equi-join key is
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows per hash chunk; bounds the pairs one join key can produce to about 1M.
 DEFAULT_BLOCK_ROWS = 1024
+# Target pairs produced per task of the pairing stage.
+PAIRS_PER_PARTITION = 4_000_000
 
 
 def group_sizes(df: DataFrame, group: str) -> DataFrame:
@@ -32,6 +36,20 @@ def group_sizes(df: DataFrame, group: str) -> DataFrame:
     return df.groupBy(group).agg(F.count(F.lit(1)).alias("group_size"))
 
 
+def pair_partitions(sizes: DataFrame, size_col: str = "group_size") -> int:
+    """Tasks for a pairing stage: the configured shuffle width, more when pairs demand it.
+
+    Adaptive execution sizes partitions by the bytes a stage reads, but the
+    pairs a stage emits grow with the square of group sizes, so a small
+    input can hide a large stage.  The expected pair count is one scalar
+    aggregate over the group-size table.
+    """
+    n = F.col(size_col).cast("double")
+    expected = sizes.agg(F.sum(n * (n - F.lit(1.0)) / F.lit(2.0))).first()[0] or 0.0
+    configured = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(expected / PAIRS_PER_PARTITION))
+
+
 def within_group_pairs(df: DataFrame, group: str, member: str, payload: list[str] | None = None,
                        block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """All pairs ``src < dst`` of distinct members sharing a ``group``.
@@ -48,7 +66,11 @@ def within_group_pairs(df: DataFrame, group: str, member: str, payload: list[str
     payload = list(payload or [])
     # The size table has one row per group; joining it back to a hot group
     # is split across tasks by adaptive skew-join handling.
-    sized = df.join(group_sizes(df, group), group)
+    sizes = group_sizes(df, group)
+    sized = df.join(sizes, group)
+    # An explicit partition count keeps the pairing stage as wide as its
+    # output needs; adaptive execution does not coalesce it.
+    width = pair_partitions(sizes)
     n_chunks = F.greatest(F.lit(1), F.ceil(F.col("group_size") / F.lit(block_rows))).cast("int")
     chunked = (sized.withColumn("_chunks", n_chunks)
                .withColumn("_chunk", F.pmod(F.xxhash64(F.col(member)),
@@ -57,7 +79,8 @@ def within_group_pairs(df: DataFrame, group: str, member: str, payload: list[str
     left = (chunked
             .withColumn("_hi", F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)))
             .select(group, F.col("_chunk").alias("_lo"), "_hi", "group_size",
-                    F.col(member).alias("_x"), *[F.col(p).alias(f"_x_{p}") for p in payload]))
+                    F.col(member).alias("_x"), *[F.col(p).alias(f"_x_{p}") for p in payload])
+            .repartition(width, group, "_lo", "_hi"))
     right = (chunked
              .withColumn("_lo", F.explode(F.sequence(F.lit(0), F.col("_chunk"))))
              .select(group, "_lo", F.col("_chunk").alias("_hi"),
