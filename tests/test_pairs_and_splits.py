@@ -37,6 +37,18 @@ def test_pairs_match_brute_force(spark, data, block):
     assert rows(got, "user_id", "src", "dst") == _brute_pairs(data)
 
 
+def test_payload_follows_its_member_across_blocks(spark):
+    data = [(u, m, float(m * 10 + u)) for u in range(4) for m in range(u, u + 9)]
+    df = ratings_df(spark, data)
+    for block in (2, 3, 100):
+        got = within_group_pairs(df, "user_id", "movie_id", ["rating"], block_rows=block).collect()
+        assert len(got) == len(_brute_pairs([(u, m) for u, m, _ in data]))
+        for r in got:
+            assert r["src"] < r["dst"]
+            assert r["src_rating"] == r["src"] * 10 + r["user_id"]
+            assert r["dst_rating"] == r["dst"] * 10 + r["user_id"]
+
+
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 8), st.integers(0, 10)), min_size=2, max_size=50, unique=True))
 def test_similarity_is_symmetric_and_partition_independent(spark, data):
