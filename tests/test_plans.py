@@ -40,3 +40,15 @@ def test_command_line_runner_writes_the_result(spark, data_dir, tmp_path):
     written = spark.read.parquet(str(out))
     assert written.columns == ["movie_id", "n_users"]
     assert written.count() == jobs.item_popularity_job(spark, str(data_dir / "sf0.001")).count()
+
+
+def test_hot_groups_are_counted_without_windows(spark, data_dir):
+    from reelrank.operators.cleaning import rating_matrix
+    from reelrank.operators.interactions import filter_min_history, item_cooccurrence
+
+    ratings = read_table(spark, str(data_dir / "sf0.001"), "ratings")
+    for df in (item_cooccurrence(ratings), filter_min_history(rating_matrix(ratings), 2)):
+        plan = _plan(df)
+        assert "Window" not in plan
+    # The pairing join runs at a fixed width that adaptive coalescing keeps.
+    assert "REPARTITION_BY_NUM" in _plan(item_cooccurrence(ratings))
