@@ -105,11 +105,24 @@ def block_top_k_kernel(k: int):
     return kernel
 
 
+def _block_count(n_rows: int, block_rows: int, parallelism: int) -> int:
+    """Blocks of at most ``block_rows`` vectors, and enough of them to keep every core busy.
+
+    ``B`` blocks make ``B(B+1)/2`` block pairs, the units of work; a small
+    catalog is cut finer so that there are at least two per core.
+    """
+    blocks = max(1, math.ceil(n_rows / block_rows))
+    while blocks * (blocks + 1) // 2 < 2 * parallelism and blocks < n_rows:
+        blocks += 1
+    return blocks
+
+
 def movie_vector_neighbors(vectors: DataFrame, k: int = 10,
                            block_rows: int = DEFAULT_VECTOR_BLOCK_ROWS) -> DataFrame:
     """The ``k`` most similar other movies of every movie with a vector, ranked from 1."""
     present = vectors.where(F.col("embedding").isNotNull()).select("movie_id", "embedding")
-    n_blocks = max(1, math.ceil(present.count() / block_rows))
+    n_blocks = _block_count(present.count(), block_rows,
+                            present.sparkSession.sparkContext.defaultParallelism)
     blocks = (present
               .withColumn("_block", F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).cast("int"))
               .withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
