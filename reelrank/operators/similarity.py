@@ -22,6 +22,24 @@ from reelrank.operators.interactions import (
 )
 from reelrank.operators.pairs import DEFAULT_BLOCK_ROWS, mirror
 
+# Largest per-id lookup table (one row per movie or user) that is broadcast
+# to the edge joins, estimated as rows times bytes per row.
+MAX_LOOKUP_BROADCAST_BYTES = 512 * 1024 * 1024
+_LOOKUP_ROW_BYTES = 32
+
+
+def _lookup(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcast when its counted size is under the limit.
+
+    Per-id tables grow with the catalog, not with the interactions, and the
+    edge table they are joined to is the largest in the plan; broadcasting
+    them spares two shuffles of the edges.  A table over the limit is joined
+    by shuffle instead.
+    """
+    if table.count() * _LOOKUP_ROW_BYTES <= MAX_LOOKUP_BROADCAST_BYTES:
+        return F.broadcast(table)
+    return table
+
 
 def _safe_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator``, or 0.0 when the denominator is 0."""
@@ -32,7 +50,7 @@ def _safe_ratio(numerator: Column, denominator: Column) -> Column:
 def item_similarity_iuf(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Implicit similarity ``W(i,j) = C(i,j) / sqrt(n(i)·n(j))`` with exact counts."""
     half = cooccurrence_half(interaction_pairs(ratings, block_rows))
-    popularity = item_popularity(ratings)
+    popularity = _lookup(item_popularity(ratings))
     src_pop = popularity.select(F.col("movie_id").alias("src_id"), F.col("n_users").alias("n_src"))
     dst_pop = popularity.select(F.col("movie_id").alias("dst_id"), F.col("n_users").alias("n_dst"))
     sim = F.col("weight") / F.sqrt(F.col("n_src").cast("double") * F.col("n_dst").cast("double"))
@@ -61,7 +79,8 @@ def _full_norm_cosine(pairs: DataFrame, rated: DataFrame, norm_key: str) -> Data
     dots = (pairs.groupBy("src_id", "dst_id")
             .agg(F.sum(F.col("src_rating") * F.col("dst_rating")).alias("dot"),
                  F.count(F.lit(1)).alias("support")))
-    norms = rated.groupBy(norm_key).agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
+    norms = _lookup(rated.groupBy(norm_key)
+                    .agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm")))
     src_norm = norms.select(F.col(norm_key).alias("src_id"), F.col("norm").alias("src_norm"))
     dst_norm = norms.select(F.col(norm_key).alias("dst_id"), F.col("norm").alias("dst_norm"))
     sim = _safe_ratio(F.col("dot"), F.col("src_norm") * F.col("dst_norm"))
