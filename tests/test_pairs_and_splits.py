@@ -80,3 +80,14 @@ def test_linear_split_matches_exact_integers(spark):
     got = {(r[0], r[1]): r[2] for r in rows(linear_split(pairs_df(spark, data), 5, (0,), 1))}
     for (u, m), side in got.items():
         assert side == ("test" if (7919 * u + 104729 * m + 1) % 5 == 0 else "train")
+
+
+def test_similarity_is_the_same_without_the_lookup_broadcast(spark, monkeypatch):
+    from reelrank.operators import similarity
+
+    df = ratings_df(spark)
+    broadcast = rows(similarity.item_similarity_iuf(df), "src_id", "dst_id", "sim")
+    monkeypatch.setattr(similarity, "MAX_LOOKUP_BROADCAST_BYTES", 0)
+    shuffled = rows(similarity.item_similarity_iuf(df), "src_id", "dst_id", "sim")
+    assert [r[:2] for r in shuffled] == [r[:2] for r in broadcast]
+    assert all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(shuffled, broadcast))
