@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import mixing, quality_rules
+from reelrank.llm import mixing, near_duplicates, quality_rules
 from reelrank.llm.common import read_table
 
 
@@ -20,3 +20,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
     return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
