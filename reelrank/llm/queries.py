@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import mixing, near_duplicates, quality_rules
+from reelrank.llm import mixing, near_duplicates, quality_rules, surrogates
 from reelrank.llm.common import read_table
 
 
@@ -25,3 +25,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with personal data replaced by surrogates."""
+    return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), secret="demonstration")
