@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import mixing, near_duplicates, quality_rules, surrogates
+from reelrank.llm import mixing, near_duplicates, pieces, quality_rules, surrogates
 from reelrank.llm.common import read_table
 
 
@@ -30,3 +32,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents with personal data replaced by surrogates."""
     return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), secret="demonstration")
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, checked by decoding them."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_documents(read_table(spark, tables_dir, "documents"), model_file)
