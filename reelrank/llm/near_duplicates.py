@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import written
@@ -33,9 +33,9 @@ BANDS, BAND_VALUES = 40, 5
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 _FACTORS = np.random.default_rng(6).integers(0, 2 ** 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_FACTORS = np.random.default_rng(7).integers(0, 2 ** 63, (BANDS, BAND_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Signature bits kept for the second comparison, and how many of them may differ:
-#: at similarity 0.75 an eighth does, and a quarter is over 5 standard deviations more.
-SKETCH_WORDS, MAX_DIFFERENT_BITS = 3, 48
+#: The second comparison reads one byte of every value, eight to a word.  At similarity
+#: 0.75 a quarter of the 200 differs; 80 are 5 standard deviations more.
+SKETCH_WORDS, MAX_DIFFERENT = 2 * PERMUTATIONS // 8, 80
 _ROWS_AT_ONCE = 4096
 
 
@@ -60,11 +60,11 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             signature = min_max_signature(shingles)
             bands = mixed((signature.reshape(BANDS, BAND_VALUES) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64))
-            bits = np.packbits((signature[:SKETCH_WORDS * 64] >> np.uint64(31) & np.uint64(1)).astype(bool))
+            sketch = (signature >> np.uint64(31)).astype(np.uint8)
             rows.append((len(shingles), int(shingles.sum(dtype=np.uint64).astype(np.int64)),
                          int(mixed(shingles).sum(dtype=np.uint64).astype(np.int64)),
-                         bands.view(np.int64), bits.view(np.int64)))
-        out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands", "bits"])
+                         bands.view(np.int64), sketch.view(np.int64)))
+        out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands", "sketch"])
         out.insert(0, "doc_id", batch["doc_id"])
         yield out
 
@@ -90,6 +90,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInPandas(_linked, "a long, b long"))
 
 
+def _different_bytes(x: Column, y: Column) -> Column:
+    """In how many of their eight bytes two longs differ: each byte's bits are gathered in its lowest."""
+    bits = x.bitwiseXOR(y)
+    for shift in (4, 2, 1):
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+    return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` (its smallest node) of every node of the links ``a, b``.
 
@@ -124,11 +132,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     an id takes part in no group: it is kept and has no component.
     """
     sketches = written(docs.select("doc_id", "text").mapInPandas(
-        _sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>"), "sketches")
+        _sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     nodes = written(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                     .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"),
-                         F.any_value("bits").alias("bits")), "nodes")
+                         F.any_value("sketch").alias("sketch")), "nodes")
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     hubs = (buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
             .where("hub < last").drop("last"))
@@ -141,18 +149,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     group = connected_components(first)
     grouped = (members.join(group, "node", "left")
                .join(group.select(F.col("node").alias("hub"), F.col("component").alias("hub_group")), "hub", "left")
-               .join(nodes.select("node", "n_shingles", "bits"), "node")
-               .select("bucket", "node", "n_shingles", "bits", F.coalesce("component", "node").alias("group"),
+               .join(nodes.select("node", "n_shingles", "sketch"), "node")
+               .select("bucket", "node", "n_shingles", "sketch", F.coalesce("component", "node").alias("group"),
                        F.coalesce("hub_group", "hub").alias("hub_group")))
     x, y = grouped.where("group <> hub_group").alias("x"), grouped.alias("y")
-    different = sum(F.bit_count(F.get("x.bits", i).bitwiseXOR(F.get("y.bits", i))) for i in range(SKETCH_WORDS))
+    different = sum(_different_bytes(F.get("x.sketch", i), F.get("y.sketch", i)) for i in range(SKETCH_WORDS))
     smaller, larger = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
     apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group"))
                     & ((F.col("y.group") == F.col("y.hub_group")) | (F.col("x.node") < F.col("y.node")))
-                    & (100 * smaller >= MIN_SIMILARITY * larger) & (different <= MAX_DIFFERENT_BITS))
+                    & (100 * smaller >= MIN_SIMILARITY * larger) & (different <= MAX_DIFFERENT))
              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
              .distinct().join(to_hub, ["a", "b"], "left_anti"))
-    component = connected_components(first.union(_confirmed(apart, texts)))
+    component = connected_components(first.union(written(_confirmed(apart, texts), "links")))
 
     found = nodes.join(component, "node", "left").select(*same_set, F.coalesce("component", "node").alias("group"))
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))

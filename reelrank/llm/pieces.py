@@ -26,7 +26,9 @@ from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
 #: Distinct words that a worker remembers; beyond it, it starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
+#: Documents encoded together.
+DOCUMENTS_AT_ONCE = 256
 _WORD = regex.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 
@@ -100,12 +102,13 @@ class PieceCodec:
             self.bytes[i] = piece.replace(MARK, " ").encode()
         for value, i in self.byte_ids.items():
             self.bytes[i] = bytes([value])
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.known: dict[str, bytes] = {}
 
-    def _piece_ids(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.byte_ids.get(b, self.model.unk_id()) for b in piece.encode()]
+    def _packed_ids(self, piece: str) -> bytes:
+        """The ids of a piece as 32-bit integers; a character without a piece is spelt in bytes."""
+        known = self.packed.get(piece)
+        return known or np.array([self.byte_ids.get(b, self.model.unk_id()) for b in piece.encode()], np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text."""
@@ -114,7 +117,7 @@ class PieceCodec:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         for word, pieces in self.segmenter.segment(set().union(*split).difference(self.known)):
-            self.known[word] = np.array([i for p in pieces for i in self._piece_ids(p)], np.int32).tobytes()
+            self.known[word] = b"".join(map(self._packed_ids, pieces))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32) for found in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -137,7 +140,7 @@ def encode_documents(docs: DataFrame, model_file: str, merges: bool = True) -> D
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = codec(model_file, merges)
-        for batch in batches:
+        for batch in (rows[at:at + DOCUMENTS_AT_ONCE] for rows in batches for at in range(0, len(rows), DOCUMENTS_AT_ONCE)):
             texts = [t or "" for t in batch["text"]]
             ids = pieces.encode(texts)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "n_ids": [len(x) for x in ids],

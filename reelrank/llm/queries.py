@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import mixing, near_duplicates, pieces, quality_rules, surrogates
+from reelrank.llm import (
+    compression_quality,
+    mixing,
+    near_duplicates,
+    pieces,
+    quality_rules,
+    surrogates,
+    toxic_passages,
+)
 from reelrank.llm.common import read_table
 
 
@@ -38,3 +46,17 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, checked by decoding them."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_documents(read_table(spark, tables_dir, "documents"), model_file)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, and its toxic passages."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxic_passages.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    return toxic_passages.score_toxicity(docs, model)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = compression_quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
+    return compression_quality.score_quality(docs, model)
