@@ -14,9 +14,11 @@ from reelrank.llm import (
     pieces,
     quality_rules,
     surrogates,
+    token_records,
     toxic_passages,
 )
 from reelrank.llm.common import read_table
+from reelrank.session import new_work_dir
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +62,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = compression_quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
     return compression_quality.score_quality(docs, model)
+
+
+def token_record_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's token ids lie in the record files, read back from these."""
+    folder = f"{new_work_dir(spark, 'token-records')}/records"
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_records.write_records(read_table(spark, tables_dir, "documents"), folder, tokenizer_file)
+    return token_records.read_index(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
