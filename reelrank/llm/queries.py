@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import (
     compression_quality,
+    license_notices,
     mixing,
     near_duplicates,
     pieces,
@@ -16,6 +17,7 @@ from reelrank.llm import (
     surrogates,
     token_records,
     toxic_passages,
+    vector_search,
 )
 from reelrank.llm.common import read_table
 from reelrank.session import new_work_dir
@@ -70,3 +72,14 @@ def token_record_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_records.write_records(read_table(spark, tables_dir, "documents"), folder, tokenizer_file)
     return token_records.read_index(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def stated_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that the documents state."""
+    return license_notices.find_notices(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
