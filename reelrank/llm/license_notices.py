@@ -95,13 +95,14 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None) -
     entries = (known.select("notice", F.explode(F.transform(
         F.sequence(F.lit(0), last), lambda i: F.slice("pairs", i + 1, WINDOW_PAIRS))).alias("window"))
         .select("notice", F.explode(_min_hashes("window")).alias("value")).distinct())
-    windows = (_with_pairs(docs, "doc_id").where(F.size("pairs") > 0)
-               .select("doc_id", F.explode(F.transform(
-                   F.sequence(F.lit(0), F.size("pairs") - 1, F.lit(STEP)),
+    # explode() would filter on the exploded arrays first, and compute them in that filter word by word.
+    windows = (_with_pairs(docs, "doc_id")
+               .select("doc_id", F.explode_outer(F.transform(
+                   F.sequence(F.lit(0), F.greatest(F.size("pairs") - 1, F.lit(0)), F.lit(STEP)),
                    lambda i: F.struct(i.alias("at"), F.slice("pairs", i + 1, WINDOW_PAIRS).alias("window"),
                                       F.slice("pairs", F.greatest(i + 1 - MARGIN, F.lit(1)),
                                               WINDOW_PAIRS + 2 * MARGIN).alias("around")))).alias("w"))
-               .select("doc_id", "w.at", "w.around", F.explode(_min_hashes("w.window")).alias("value")))
+               .select("doc_id", "w.at", "w.around", F.explode_outer(_min_hashes("w.window")).alias("value")))
     retrieved = windows.join(F.broadcast(entries), "value").select("doc_id", "at", "around", "notice").distinct()
     sized = known.select("notice", "license", F.size("pairs").alias("n_pairs"), F.explode("pairs").alias("pair"))
     verified = (retrieved.select("doc_id", "at", "notice", F.explode("around").alias("pair"))
