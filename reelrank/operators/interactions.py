@@ -23,15 +23,16 @@ def item_popularity(ratings: DataFrame) -> DataFrame:
             .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users")))
 
 
-def approx_item_popularity(ratings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per movie.
+def approx_item_popularity(ratings: DataFrame, log2_buckets: int = 13) -> DataFrame:
+    """HyperLogLog estimate of distinct users per movie.
 
-    One aggregation with a fixed-size sketch per movie and map task, instead
-    of shuffling every distinct (movie, user) pair.  ``relative_sd=0.01``
-    keeps 99% of estimates well within 5%.
+    One aggregation with a sketch per movie and map task, instead of shuffling
+    every distinct (movie, user) pair.  A sketch starts small and grows with
+    its movie's audience up to ``2^log2_buckets`` buckets; 13 keep the standard
+    error near 1%.
     """
-    return (ratings.groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", relative_sd).cast("long").alias("n_users_est")))
+    sketch = F.hll_sketch_agg("user_id", log2_buckets)
+    return ratings.groupBy("movie_id").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("n_users_est"))
 
 
 def filter_min_history(rated: DataFrame, min_items: int = 2) -> DataFrame:

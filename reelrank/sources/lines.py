@@ -103,7 +103,7 @@ def parse_rating_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
               .withColumn("user_id", F.when(F.element_at("_tokens", 1).rlike(INTEGER_PATTERN),
                                             F.element_at("_tokens", 1).try_cast("bigint")))
               .withColumn("movie_id", F.when(F.element_at("_tokens", 2).rlike(INTEGER_PATTERN),
-                                             F.element_at("_tokens", 2).try_cast("bigint")))
+                                             F.try_element_at("_tokens", F.lit(2)).try_cast("bigint")))
               .withColumn("rating", F.element_at("_tokens", 3).try_cast("double")))
     ok = ((F.size("_tokens") >= 3) & F.col("user_id").isNotNull()
           & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
@@ -151,7 +151,7 @@ def parse_feature_lines(lines: DataFrame, header: bool = True, first_col: int =
     n_features = F.greatest(F.size("_tokens") - F.lit(first_col), F.lit(0))
     features = F.transform(F.slice("_tokens", first_col + 1, n_features),
                            lambda t: t.try_cast("double"))
-    label = F.element_at("_tokens", 2).try_cast("double")
+    label = F.try_element_at("_tokens", F.lit(2)).try_cast("double")
     return parsed.select(
         "file",
         F.element_at("_tokens", 1).alias("row_id"),

@@ -11,16 +11,23 @@ through Spark.
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
 
 
-def _filesystem(uri: str):
-    if uri.startswith("file:"):
-        uri = "/" + uri[len("file:"):].lstrip("/")
-    return pafs.FileSystem.from_uri(uri)
+def _folders(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str, bool]]:
+    """``number, path, committed`` of the folders ``<prefix><number>`` in ``root``, in order.
+
+    Listed through Spark's own file system, so any path that Spark writes to works.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not fs.exists(path(root)):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path(root)) if status.isDirectory()]
+    return sorted((int(name[len(prefix):]), f"{root}/{name}", fs.exists(path(f"{root}/{name}/_SUCCESS")))
+                  for name in names if name.startswith(prefix))
 
 
 class TableStore:
@@ -29,7 +36,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs, self._base = _filesystem(self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -37,23 +43,9 @@ class TableStore:
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/{_PREFIX}{version:08d}"
 
-    def _version_dirs(self, name: str) -> list[tuple[int, str]]:
-        selector = pafs.FileSelector(f"{self._base}/{name}", allow_not_found=True)
-        found = []
-        for info in self._fs.get_file_info(selector):
-            leaf = info.base_name
-            if info.type == pafs.FileType.Directory and leaf.startswith(_PREFIX):
-                found.append((int(leaf[len(_PREFIX):]), info.path))
-        return sorted(found)
-
     def versions(self, name: str) -> list[int]:
         """Committed versions of ``name``, oldest first."""
-        found = []
-        for version, path in self._version_dirs(name):
-            marker = self._fs.get_file_info(f"{path}/_SUCCESS")
-            if marker.type == pafs.FileType.File:
-                found.append(version)
-        return found
+        return [version for version, _, committed in _folders(self.spark, self.path(name), _PREFIX) if committed]
 
     def latest_version(self, name: str) -> int | None:
         versions = self.versions(name)
@@ -75,15 +67,16 @@ class TableStore:
         """Commit ``df`` as a new version of ``name`` and return its number.
 
         With an explicit ``version`` the write is idempotent: when that
-        version already committed, nothing is written again.
+        version already committed, nothing is written again, and what a write
+        that broke off has left of it is overwritten.
         """
         if version is None:
             # Skip past folders of writes that never committed.
-            dirs = self._version_dirs(name)
-            version = dirs[-1][0] + 1 if dirs else 0
+            found = _folders(self.spark, self.path(name), _PREFIX)
+            version = found[-1][0] + 1 if found else 0
         elif version in self.versions(name):
             return version
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._version_path(name, version))
@@ -101,27 +94,22 @@ class AppendLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs, self._base = _filesystem(self.root)
 
     def _committed(self, name: str) -> list[tuple[int, str]]:
-        selector = pafs.FileSelector(f"{self._base}/{name}", allow_not_found=True)
-        found = []
-        for info in self._fs.get_file_info(selector):
-            leaf = info.base_name
-            if info.type != pafs.FileType.Directory or not leaf.startswith("batch="):
-                continue
-            if self._fs.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
-                found.append((int(leaf[len("batch="):]), f"{self.root}/{name}/{leaf}"))
-        return sorted(found)
+        return [(batch, path) for batch, path, committed in _folders(self.spark, f"{self.root}/{name}", "batch=")
+                if committed]
 
     def batches(self, name: str) -> list[int]:
         return [batch for batch, _ in self._committed(name)]
 
     def append(self, name: str, batch_id: int, df: DataFrame) -> bool:
-        """Write ``df`` as batch ``batch_id``; False when that batch already committed."""
+        """Write ``df`` as batch ``batch_id``; False when that batch already committed.
+
+        Leftovers of a write that broke off are overwritten.
+        """
         if batch_id in self.batches(name):
             return False
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch_id:010d}")
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id:010d}")
         return True
 
     def read(self, name: str, schema: str) -> DataFrame:

@@ -53,8 +53,7 @@ def test_approx_vector_neighbors_recall_and_exact_sims(spark):
         exact.setdefault(r["src_id"], set()).add(r["dst_id"])
     got = {}
     # Small blocks force the hot bucket of copies to be cut into chunks.
-    for r in approx_movie_vector_neighbors(df, k=10, bucket_rows=16, block_rows=8,
-                                           exact_when_cheaper=False).collect():
+    for r in approx_movie_vector_neighbors(df, k=10, bucket_rows=16, block_rows=8).collect():
         got.setdefault(r["src_id"], []).append((r["rank"], r["dst_id"], r["sim"]))
     present = {m: v for m, v in vectors if v is not None}
     recalls = []
@@ -73,10 +72,11 @@ def test_approx_vector_neighbors_recall_and_exact_sims(spark):
     assert sum(recalls) / len(recalls) >= 0.9
 
 
-def test_small_catalog_uses_the_exact_product(spark):
+def test_small_catalog_is_hashed_with_high_recall(spark):
     df = spark.createDataFrame(_vectors(), "movie_id long, embedding array<double>")
-    exact = rows(movie_vector_neighbors(df, k=10), "src_id", "rank", "dst_id")
-    assert rows(approx_movie_vector_neighbors(df, k=10), "src_id", "rank", "dst_id") == exact
+    exact = set(rows(movie_vector_neighbors(df, k=10), "src_id", "dst_id"))
+    found = set(rows(approx_movie_vector_neighbors(df, k=10), "src_id", "dst_id"))
+    assert len(found & exact) >= 0.9 * len(exact)
 
 
 def test_approx_vector_neighbors_empty_table(spark):

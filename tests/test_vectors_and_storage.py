@@ -56,3 +56,16 @@ def test_append_log_skips_replayed_batches(spark, tmp_path):
     assert not log.append("rows", 0, spark.createDataFrame([(9,)], "x int"))
     assert log.append("rows", 1, spark.createDataFrame([(3,)], "x int"))
     assert sorted(r.x for r in log.read("rows", "x int").collect()) == [1, 2, 3]
+
+
+def test_writes_that_broke_off_are_replaced(spark, tmp_path):
+    store, log = TableStore(spark, str(tmp_path)), AppendLog(spark, str(tmp_path))
+    for folder in ("t/v=00000003", "l/batch=0000000003"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "part-00000.parquet").write_bytes(b"cut off")
+    assert store.versions("t") == log.batches("l") == []
+    assert store.write("t", spark.range(3), version=3) == 3
+    assert log.append("l", 3, spark.range(4))
+    assert not log.append("l", 3, spark.range(5))
+    assert store.read("t").count() == 3
+    assert log.read("l", "id long").count() == 4
