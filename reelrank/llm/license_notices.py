@@ -13,6 +13,8 @@ retrieved windows and their surroundings.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +44,8 @@ WINDOW_PAIRS, STEP = 7, 4
 MARGIN = 8
 VALUES = 14
 MIN_CONTAINMENT = 0.75
-#: The notices are broadcast; this bounds them.
-MAX_NOTICE_CHARS = 5_000_000
+#: The notices' values are part of the plan and their table is broadcast; this bounds both.
+MAX_NOTICE_CHARS = 100_000
 
 
 def _with_pairs(texts: DataFrame, *keep: str) -> DataFrame:
@@ -58,7 +60,7 @@ def _with_pairs(texts: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, F.transform(following, lambda word, i: F.xxhash64(F.get("plain", i), word)).alias("pairs")))
 
 
-def _min_hashes(pairs: str) -> Column:
+def _min_hashes(pairs: str) -> list[Column]:
     """The MinHash values of a window.
 
     Under the permutation ``x -> x xor mask`` of already random hashes the
@@ -70,7 +72,7 @@ def _min_hashes(pairs: str) -> Column:
         mask = F.xxhash64(F.lit(i))
         permuted = [F.get(pairs, j).bitwiseXOR(mask) for j in range(WINDOW_PAIRS)]
         values.append(F.least(*permuted).bitwiseXOR(F.lit(i)))
-    return F.array(*values)
+    return values
 
 
 def notice_table(spark, notices: dict[str, list[str]]) -> DataFrame:
@@ -94,7 +96,11 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None) -
     last = F.greatest(F.size("pairs") - WINDOW_PAIRS, F.lit(0))
     entries = (known.select("notice", F.explode(F.transform(
         F.sequence(F.lit(0), last), lambda i: F.slice("pairs", i + 1, WINDOW_PAIRS))).alias("window"))
-        .select("notice", F.explode(_min_hashes("window")).alias("value")).distinct())
+        .select("notice", F.posexplode(F.array(*_min_hashes("window"))).alias("permutation", "value")).distinct())
+    values = {i: [] for i in range(VALUES)}
+    for row in entries.select("permutation", "value").distinct().collect():
+        values[row["permutation"]].append(row["value"])
+    of_notice = reduce(or_, (value.isin(values[i]) for i, value in enumerate(_min_hashes("w.window"))))
     # explode() would filter on the exploded arrays first, and compute them in that filter word by word.
     windows = (_with_pairs(docs, "doc_id")
                .select("doc_id", F.explode_outer(F.transform(
@@ -102,7 +108,8 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None) -
                    lambda i: F.struct(i.alias("at"), F.slice("pairs", i + 1, WINDOW_PAIRS).alias("window"),
                                       F.slice("pairs", F.greatest(i + 1 - MARGIN, F.lit(1)),
                                               WINDOW_PAIRS + 2 * MARGIN).alias("around")))).alias("w"))
-               .select("doc_id", "w.at", "w.around", F.explode_outer(_min_hashes("w.window")).alias("value")))
+               .where(of_notice)
+               .select("doc_id", "w.at", "w.around", F.explode(F.array(*_min_hashes("w.window"))).alias("value")))
     retrieved = windows.join(F.broadcast(entries), "value").select("doc_id", "at", "around", "notice").distinct()
     sized = known.select("notice", "license", F.size("pairs").alias("n_pairs"), F.explode("pairs").alias("pair"))
     verified = (retrieved.select("doc_id", "at", "notice", F.explode("around").alias("pair"))
