@@ -1,8 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import spark
-
 
 @pytest.fixture(scope="session")
 def odd_documents(spark):
