@@ -35,11 +35,13 @@ _WORD = regex.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 def merge_symbols(text: str, scores: dict[str, float]) -> list[str]:
     """Merge the characters of ``text``, the neighbours of the highest score first."""
     parts = list(text)
-    while len(parts) > 1:
-        score, at = max((scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-        if score == -np.inf:
-            break
-        parts[-at:-at + 2] = [parts[-at] + parts[-at + 1]]
+    values = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+    while values and (best := max(values)) > -np.inf:
+        at = values.index(best)
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        del values[at]
+        for i in range(max(0, at - 1), min(at + 1, len(values))):
+            values[i] = scores.get(parts[i] + parts[i + 1], -np.inf)
     return parts
 
 
@@ -49,36 +51,50 @@ class PrefixSegmenter:
     def __init__(self, scores: dict[str, float], merges: bool):
         self.scores, self.merges = scores, merges
         self.longest = max(map(len, scores), default=1)
+        self.unknown = min(scores.values(), default=0.0) - 10
         self.fits: dict[tuple[str, str], bool] = {}
-
-    def _last_merged(self, word: str, end: int, last: list[str]) -> str:
-        scores, fits = self.scores, self.fits
-        for start in range(max(0, end - self.longest), end - 1):
-            piece = word[start:end]
-            if piece in scores:
-                pair = last[start], piece
-                if pair not in fits:
-                    fits[pair] = merge_symbols("".join(pair), scores) == [p for p in pair if p]
-                if fits[pair]:
-                    return piece
-        return word[end - 1]
-
-    def _last_scored(self, word: str, end: int, last: list[str], total: list[float]) -> str:
-        unknown = min(self.scores.values(), default=0.0) - 10
-        best, piece = max((total[start] + self.scores.get(word[start:end], unknown if start == end - 1 else -np.inf), word[start:end])
-                          for start in range(max(0, end - self.longest), end))
-        total.append(best)
-        return piece
+        #: Length of the longest piece that ends in the same two characters.
+        self.reach: dict[str, int] = {}
+        for piece in scores:
+            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
+
+    def _extend_merged(self, word: str, last: list[str]) -> None:
+        """Complete ``last``, the last merged piece of every prefix of ``word``."""
+        scores, fits, reach = self.scores, self.fits, self.reach
+        for end in range(len(last), len(word) + 1):
+            for start in range(max(0, end - reach.get(word[max(0, end - 2):end], 1)), end - 1):
+                piece = word[start:end]
+                if piece in scores:
+                    pair = last[start], piece
+                    fit = fits.get(pair)
+                    if fit is None:
+                        fit = fits[pair] = merge_symbols("".join(pair), scores) == [p for p in pair if p]
+                    if fit:
+                        last.append(piece)
+                        break
+            else:
+                last.append(word[end - 1])
+
+    def _extend_scored(self, word: str, last: list[str], total: list[float]) -> None:
+        """Complete ``last`` and ``total``, the last piece and the summed score of every prefix's best segmentation."""
+        for end in range(len(last), len(word) + 1):
+            best, piece = max((total[start] + self.scores.get(word[start:end], self.unknown if start == end - 1 else -np.inf),
+                               word[start:end]) for start in range(max(0, end - self.longest), end))
+            total.append(best)
+            last.append(piece)
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each distinct word, in sorted order, with its pieces."""
         before, last, total = "", [""], [0.0]
         for word in sorted(set(words)):
-            shared = next((i for i, (a, b) in enumerate(zip(before, word)) if a != b), min(len(before), len(word)))
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1:], total[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_merged(word, end, last) if self.merges
-                            else self._last_scored(word, end, last, total))
+            if self.merges:
+                self._extend_merged(word, last)
+            else:
+                self._extend_scored(word, last, total)
             pieces, end = [], len(word)
             while end:
                 pieces.append(last[end])
@@ -105,10 +121,13 @@ class PieceCodec:
         self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.known: dict[str, bytes] = {}
 
-    def _packed_ids(self, piece: str) -> bytes:
-        """The ids of a piece as 32-bit integers; a character without a piece is spelt in bytes."""
-        known = self.packed.get(piece)
-        return known or np.array([self.byte_ids.get(b, self.model.unk_id()) for b in piece.encode()], np.int32).tobytes()
+    def _packed_ids(self, pieces: list[str]) -> bytes:
+        """The ids of pieces as 32-bit integers; a character without a piece is spelt in bytes."""
+        try:
+            return b"".join([self.packed[piece] for piece in pieces])
+        except KeyError:
+            return b"".join([self.packed.get(piece) or np.array([self.byte_ids.get(b, self.model.unk_id()) for b in piece.encode()],
+                                                                np.int32).tobytes() for piece in pieces])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text."""
@@ -117,7 +136,7 @@ class PieceCodec:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         for word, pieces in self.segmenter.segment(set().union(*split).difference(self.known)):
-            self.known[word] = b"".join(map(self._packed_ids, pieces))
+            self.known[word] = self._packed_ids(pieces)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32) for found in split]
 
     def decode(self, ids: np.ndarray) -> str:
