@@ -220,6 +220,15 @@ def fm_fit(examples: DataFrame, factors: int = 8, step_size: float = 0.01,
         "w0 double, w array<double>, v array<array<double>>")
 
 
+def holdout_report(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """``n_rows, accuracy, log_loss`` of one model over ``examples``, in one pass."""
+    scored = fm_predict(examples, model.select(F.lit(0).cast("long").alias("model_id"), *MODEL_COLUMNS))
+    y = F.lit(2.0) * F.col("label") - F.lit(1.0)
+    return scored.agg(F.count(F.lit(1)).alias("n_rows"),
+                      F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                      F.avg(logistic_loss(y, F.col("raw"))).alias("log_loss"))
+
+
 def holdout_accuracy(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Share of ``examples`` whose prediction equals the label, as ``holdout_accuracy``."""
     models = model.select(F.lit(0).cast("long").alias("model_id"), *MODEL_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ranking import rank_top
+from reelrank.functions.ranking import SCORE_DECIMALS, rank_top
 from reelrank.operators.cleaning import interactions, rating_matrix
 from reelrank.operators.interactions import filter_min_history
 from reelrank.operators.scoring import score_item_implicit, score_item_weighted, score_user_based
@@ -61,6 +61,28 @@ def recommend_item_implicit(ratings: DataFrame, k: int = 10, n: int = 10,
     return top_n_items(exclude_seen(scores, interactions(ratings)), n)
 
 
+def recommendation_reasons(ratings: DataFrame, catalog: DataFrame, k: int = 10, n: int = 10) -> DataFrame:
+    """The implicit item-based lists, each movie with the watched movie that speaks most for it.
+
+    The reason is the history movie of the greatest similarity (rounded as in
+    rankings, ties by lower id), ``share`` its part of the score and
+    ``n_reasons`` the number of history movies in the score.  It is picked in
+    the aggregation that sums the score.  Recommendations without a title are
+    dropped; a reason without one stays.
+    """
+    neighbors = item_neighbors_iuf(ratings, k).select("src_id", "dst_id", "sim")
+    history = interactions(ratings).select("user_id", F.col("movie_id").alias("dst_id"))
+    best = F.max(F.struct(F.round("sim", SCORE_DECIMALS), -F.col("dst_id"), F.col("dst_id").alias("reason_id"), "sim"))
+    scores = (neighbors.join(history, "dst_id").groupBy("user_id", F.col("src_id").alias("movie_id"))
+              .agg(F.sum("sim").alias("score"), best.alias("best"), F.count(F.lit(1)).alias("n_reasons")))
+    recs = rank_top(exclude_seen(scores, interactions(ratings)), "user_id", "score", "movie_id", n)
+    explained = attach_titles(recs.select("user_id", "rank", "movie_id", "best.reason_id",
+                                          (F.col("best.sim") / F.col("score")).alias("share"), "n_reasons"), catalog)
+    reasons = titled(catalog).select(F.col("movie_id").alias("reason_id"), F.col("title").alias("reason_title"))
+    return explained.join(reasons, "reason_id", "left").select(
+        "user_id", "rank", "movie_id", "title", "reason_id", "reason_title", "share", "n_reasons")
+
+
 def recommend_item_weighted(ratings: DataFrame, k: int = 3, n: int = 3,
                             exclude_rated: bool = False) -> DataFrame:
     """Top-``n`` movies per user by weighted-average predicted rating.

@@ -4,7 +4,7 @@ All-pairs similarity is computed as a blocked matrix product: vectors are
 hashed into ``B`` blocks of about ``block_rows`` rows, every block pair
 ``(a, b)`` with ``a <= b`` becomes one group, and a vectorised NumPy kernel
 inside ``applyInPandas`` multiplies the two blocks and keeps each source's
-best ``k`` candidates (plus exact ties) from that block.  The global top
+best ``k`` candidates from that block.  The global top
 ``k`` is then ranked in Spark.  No pair table is ever materialised: each
 task emits at most ``2·block_rows·k`` rows, and the union of per-block top
 lists provably contains every global top-``k`` neighbour.
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.ranking import SCORE_DECIMALS, rank_top
 
 DEFAULT_VECTOR_BLOCK_ROWS = 2048
-_CANDIDATE_SCHEMA = "src_id long, dst_id long, sim double"
-# Slack when keeping ties at a block's k-th score, wider than any rounding difference.
-_TIE_SLACK = 2e-9
+#: ``score`` is ``sim`` rounded for ranking, so that blocks and the final ranking agree on ties.
+CANDIDATE_SCHEMA = "src_id long, dst_id long, sim double, score double"
 
 
 def _matrix(vectors) -> tuple[np.ndarray, np.ndarray]:
@@ -58,32 +57,20 @@ def truncated_cosine_matrix(a: np.ndarray, la: np.ndarray, b: np.ndarray,
 
 
 def _best(src_ids: np.ndarray, dst_ids: np.ndarray, sims: np.ndarray, k: int) -> pd.DataFrame:
-    """Per source row the ``k`` best columns (rounded score, then lower id) and their ties."""
-    rows = []
-    if sims.size == 0:
-        return pd.DataFrame({"src_id": [], "dst_id": [], "sim": []})
-    rounded = np.round(sims, SCORE_DECIMALS)
-    for r in range(sims.shape[0]):
-        valid = dst_ids != src_ids[r]
-        if not valid.any():
-            continue
-        cand = np.flatnonzero(valid)
-        order = np.lexsort((dst_ids[cand], -rounded[r, cand]))
-        if len(order) > k:
-            threshold = rounded[r, cand[order[k - 1]]] - _TIE_SLACK
-            keep = cand[rounded[r, cand] >= threshold]
-        else:
-            keep = cand
-        rows.append(pd.DataFrame({"src_id": np.full(len(keep), src_ids[r], dtype=np.int64),
-                                  "dst_id": dst_ids[keep].astype(np.int64),
-                                  "sim": sims[r, keep]}))
-    if not rows:
-        return pd.DataFrame({"src_id": [], "dst_id": [], "sim": []})
-    return pd.concat(rows, ignore_index=True)
+    """Per source row its ``k`` best columns, by rounded score and then lower id."""
+    by_id = np.argsort(dst_ids, kind="stable")
+    dst_ids, sims = dst_ids[by_id], sims[:, by_id]
+    scores = np.round(sims, SCORE_DECIMALS) + 0.0
+    scores[src_ids[:, None] == dst_ids] = -np.inf
+    columns = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    found = pd.DataFrame({"src_id": np.repeat(src_ids, columns.shape[1]), "dst_id": dst_ids[columns].ravel(),
+                          "sim": np.take_along_axis(sims, columns, axis=1).ravel(),
+                          "score": np.take_along_axis(scores, columns, axis=1).ravel()})
+    return found[found["score"] != -np.inf]
 
 
 def block_top_k_kernel(k: int):
-    """``applyInPandas`` kernel for one block pair ``(_lo, _hi)``: per-source best ``k`` and ties.
+    """``applyInPandas`` kernel for one block pair ``(_lo, _hi)``: per-source best ``k``.
 
     Rows carry ``movie_id, embedding, _block, _lo, _hi``; rows of block
     ``_lo`` are compared with rows of block ``_hi`` (or with each other when
@@ -129,5 +116,5 @@ def movie_vector_neighbors(vectors: DataFrame, k: int = 10,
               .select("movie_id", "embedding", "_block",
                       F.least("_block", "_other").alias("_lo"),
                       F.greatest("_block", "_other").alias("_hi")))
-    candidates = blocks.groupBy("_lo", "_hi").applyInPandas(block_top_k_kernel(k), _CANDIDATE_SCHEMA)
-    return rank_top(candidates, "src_id", "sim", "dst_id", k).select("src_id", "dst_id", "sim", "rank")
+    candidates = blocks.groupBy("_lo", "_hi").applyInPandas(block_top_k_kernel(k), CANDIDATE_SCHEMA)
+    return rank_top(candidates, "src_id", "score", "dst_id", k, decimals=None).select("src_id", "dst_id", "sim", "rank")

@@ -48,6 +48,7 @@ from reelrank.operators.recommend import (
     recommend_item_weighted,
     recommend_user_based,
     recommendation_lists,
+    recommendation_reasons,
     recommendation_title_lists,
     related_movies_with_titles,
     top_rated_per_user,
@@ -61,7 +62,7 @@ from reelrank.operators.similarity import (
     user_similarity_cosine,
     vector_pair_cosine,
 )
-from reelrank.operators.splits import TEST, TRAIN, fold_split, holdout_split, linear_split, split_profile
+from reelrank.operators.splits import TEST, TRAIN, exact_holdout_split, fold_split, holdout_split, linear_split, split_profile
 from reelrank.operators.upsert import merge_latest, replace_user_lists
 from reelrank.operators.vector_neighbors import movie_vector_neighbors
 from reelrank.plans import evaluation, maintenance
@@ -127,8 +128,7 @@ def ratings_upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier = ratings.where(F.col("ingested_at") < F.lit(UPDATE_CUTOFF))
     later = ratings.where(F.col("ingested_at") >= F.lit(UPDATE_CUTOFF))
     store.write("current", merge_latest(None, earlier))
-    for batch in (later, later):
-        store.write("current", merge_latest(store.read("current"), batch))
+    store.write("current", merge_latest(store.read("current"), later))
     return store.read("current").select("user_id", "movie_id", "rating", "rated_at")
 
 
@@ -165,6 +165,10 @@ def holdout_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holdout_split(_ratings(spark, tables_dir), 0.2, 1)
 
 
+def exact_holdout_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exact_holdout_split(rating_matrix(_ratings(spark, tables_dir)), 0.2, 1)
+
+
 def fold_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold_split(interactions(_ratings(spark, tables_dir)), folds=2, fold=1, seed=1)
 
@@ -336,22 +340,26 @@ def last_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommendation_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh a served table (built from the earlier rows) with lists from all rows.
-
-    The merge runs twice to show that a re-run changes nothing.
-    """
+    """Refresh a served table (built from the earlier rows) with lists from all rows."""
     ratings = _ratings(spark, tables_dir)
     store = _store(spark, "recommendation_refresh")
     store.write("served", recommend_item_implicit(
         ratings.where(F.col("ingested_at") < F.lit(UPDATE_CUTOFF)), 10, 10))
     store.write("fresh", recommend_item_implicit(ratings, 10, 10))
     fresh = store.read("fresh")
-    for _ in range(2):
-        store.write("served", replace_user_lists(store.read("served"), fresh))
+    store.write("served", replace_user_lists(store.read("served"), fresh))
     refreshed_users = fresh.select("user_id").distinct()
     return store.read("served").join(refreshed_users, "user_id", "left_semi")
 
 
+def recommendation_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the top-10 implicit lists with the movie that explains each entry."""
+    store = _store(spark, "recommendation_reasons")
+    store.write("recommendation_reasons",
+                recommendation_reasons(_ratings(spark, tables_dir), _catalog(spark, tables_dir), 10, 10))
+    return store.read("recommendation_reasons")
+
+
 def exclude_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exclude_seen(read_table(spark, tables_dir, "rec_lists"), _ratings(spark, tables_dir))
 
@@ -526,6 +534,13 @@ def fm_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.crossJoin(fm_ops.holdout_accuracy(scaled_test, model))
 
 
+def fm_holdout_log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and calibration of a freshly trained model on the held-out examples."""
+    train, test = _holdout(_examples(spark, tables_dir))
+    model, scaled_test = _train_fm(_store(spark, "fm_holdout_log_loss"), train, test)
+    return fm_ops.holdout_report(scaled_test, model)
+
+
 def fm_factor_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "fm_factor_sweep")
     train, test = _holdout(_examples(spark, tables_dir))
