@@ -8,10 +8,10 @@ band are candidates, and every link is confirmed on the full shingle sets.
 
 Texts with equal sets are one node.  In a bucket, all nodes are first compared
 with the smallest one, the hub, which settles most groups of near copies with
-one comparison per member.  Only nodes that this leaves apart from their hub
-are then compared with the other members that are not yet connected to them,
-so no link that could join two groups is missed and no group is expanded into
-all its pairs.
+one comparison per member.  Only nodes that this leaves outside their bucket's
+largest group are then compared with the members that are not yet connected to
+them, so no link that could join two groups is missed and no group is expanded
+into all its pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ _BAND_FACTORS = np.random.default_rng(7).integers(0, 2 ** 63, (BANDS, BAND_VALUE
 #: The second comparison reads one byte of every value, eight to a word.  At similarity
 #: 0.75 a quarter of the 200 differs; 80 are 5 standard deviations more.
 SKETCH_WORDS, MAX_DIFFERENT = 2 * PERMUTATIONS // 8, 80
+#: Before that it reads a bitmap: each shingle flips one bit.  Two bitmaps differ in at most
+#: as many bits as their sets in shingles, so the bitmaps never rule out a link.
+PARITY_WORDS = 16
 _ROWS_AT_ONCE = 4096
 
 
@@ -50,6 +53,12 @@ def min_max_signature(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate([low, high])
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles falls on each bit."""
+    bits = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -63,7 +72,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sketch = (signature >> np.uint64(31)).astype(np.uint8)
             rows.append((len(shingles), int(shingles.sum(dtype=np.uint64).astype(np.int64)),
                          int(mixed(shingles).sum(dtype=np.uint64).astype(np.int64)),
-                         bands.view(np.int64), sketch.view(np.int64)))
+                         bands.view(np.int64), np.concatenate([parity_bitmap(shingles), sketch.view(np.int64)])))
         out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands", "sketch"])
         out.insert(0, "doc_id", batch["doc_id"])
         yield out
@@ -147,17 +156,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     to_hub = members.where("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     first = written(_confirmed(to_hub, texts), "links")
     group = connected_components(first)
-    grouped = (members.join(group, "node", "left")
-               .join(group.select(F.col("node").alias("hub"), F.col("component").alias("hub_group")), "hub", "left")
-               .join(nodes.select("node", "n_shingles", "sketch"), "node")
-               .select("bucket", "node", "n_shingles", "sketch", F.coalesce("component", "node").alias("group"),
-                       F.coalesce("hub_group", "hub").alias("hub_group")))
-    x, y = grouped.where("group <> hub_group").alias("x"), grouped.alias("y")
-    different = sum(_different_bytes(F.get("x.sketch", i), F.get("y.sketch", i)) for i in range(SKETCH_WORDS))
+    placed = members.join(group, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
+    largest = (placed.groupBy("bucket", "group").agg(F.count("node").alias("size"))
+               .groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("largest"), F.count("group").alias("groups"))
+               .where("groups > 1").select("bucket", F.col("largest.group").alias("largest")))
+    grouped = written(placed.join(largest, "bucket").join(nodes.select("node", "n_shingles", "sketch"), "node"), "apart")
+    x, y = grouped.where("group <> largest").alias("x"), grouped.alias("y")
+    words = [(F.get("x.sketch", i), F.get("y.sketch", i)) for i in range(PARITY_WORDS + SKETCH_WORDS)]
+    flipped = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in words[:PARITY_WORDS])
+    different = sum(_different_bytes(a, b) for a, b in words[PARITY_WORDS:])
     smaller, larger = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
     apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group"))
-                    & ((F.col("y.group") == F.col("y.hub_group")) | (F.col("x.node") < F.col("y.node")))
-                    & (100 * smaller >= MIN_SIMILARITY * larger) & (different <= MAX_DIFFERENT))
+                    & ((F.col("y.group") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
+                    & (100 * smaller >= MIN_SIMILARITY * larger)
+                    & ((100 + MIN_SIMILARITY) * flipped <= (100 - MIN_SIMILARITY) * (smaller + larger))
+                    & (different <= MAX_DIFFERENT))
              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
              .distinct().join(to_hub, ["a", "b"], "left_anti"))
     component = connected_components(first.union(written(_confirmed(apart, texts), "links")))
