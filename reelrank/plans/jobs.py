@@ -26,6 +26,8 @@ from reelrank.operators.cleaning import (
     rating_matrix,
     validate_ratings,
 )
+from reelrank.operators.filled_lists import fill_with_popular
+from reelrank.operators.history_features import rating_training_examples
 from reelrank.operators.interactions import (
     approx_item_popularity,
     candidate_items,
@@ -68,6 +70,7 @@ from reelrank.operators.vector_neighbors import movie_vector_neighbors
 from reelrank.plans import evaluation, maintenance
 from reelrank.session import new_work_dir
 from reelrank.sources.catalog import catalog_load
+from reelrank.sources.csv_exports import latest_deliveries, parse_catalog_exports, parse_rating_exports
 from reelrank.sources.lines import (
     interaction_line_rejects,
     parse_feature_lines,
@@ -159,6 +162,10 @@ def parse_feature_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_feature_lines(read_table(spark, tables_dir, "feature_lines"))
 
 
+def read_catalog_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse_catalog_exports(latest_deliveries(read_table(spark, tables_dir, "csv_lines")))
+
+
 # ------------------------------------------------------------------ splits and profiles
 
 def holdout_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,6 +367,16 @@ def recommendation_reasons_job(spark: SparkSession, tables_dir: str) -> DataFram
     return store.read("recommendation_reasons")
 
 
+def recommendation_lists_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unseen movies for everyone who rated or was served: item-based first, then popular ones."""
+    ratings = _ratings(spark, tables_dir)
+    store = _store(spark, "filled_lists")
+    store.write("item_based", recommend_item_implicit(ratings, 10, 10))
+    users = ratings.select("user_id").union(read_table(spark, tables_dir, "rec_lists").select("user_id"))
+    store.write("filled", fill_with_popular(store.read("item_based"), ratings, users, 10))
+    return store.read("filled")
+
+
 def exclude_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exclude_seen(read_table(spark, tables_dir, "rec_lists"), _ratings(spark, tables_dir))
 
@@ -457,6 +474,17 @@ def user_cf_titled_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tail.select("user_id", "movie_id", "rank", "title")
 
 
+def user_cf_csv_title_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV exports → ratings and catalog → user-based lists (K=10, N=10) → title lists."""
+    store = _store(spark, "csv_title_lists")
+    lines = latest_deliveries(read_table(spark, tables_dir, "csv_lines"))
+    store.write("ratings", parse_rating_exports(lines)[0])
+    ratings = store.read("ratings")
+    titles = parse_catalog_exports(lines).groupBy("movie_id").agg(F.max("title").alias("title"))
+    store.write("title_lists", recommendation_lists(recommend_user_based(ratings, 10, 10), titles, ratings))
+    return store.read("title_lists")
+
+
 def served_lists_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.served_lists_evaluation(read_table(spark, tables_dir, "rec_lists"),
                                            _ratings(spark, tables_dir))
@@ -565,3 +593,21 @@ def fm_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
               .withColumn("accuracy", F.lit(1.0) - F.col("n_errors") / F.col("n_rows")))
     store.write("accuracy_report", report)
     return store.read("accuracy_report")
+
+
+def fm_score_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the test files with the model and the scaler bounds that training saved."""
+    store = _store(spark, "fm_score_new_files")
+    parsed = parse_feature_lines(read_table(spark, tables_dir, "feature_lines"))
+    is_new = F.col("file").endswith(TEST_FILE_SUFFIX)
+    model, scaled = _train_fm(store, parsed.where(~is_new), parsed.where(is_new))
+    scored = fm_ops.fm_predict(scaled, model.withColumn("model_id", F.lit(0).cast("long")))
+    store.write("scored", scored.select("row_id", "label", "probability", "prediction"))
+    return store.read("scored")
+
+
+def rating_training_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return labelled examples from what was known when each rating was given."""
+    store = _store(spark, "rating_training_examples")
+    store.write("examples", rating_training_examples(validate_ratings(_ratings(spark, tables_dir))[0]))
+    return store.read("examples")

@@ -23,6 +23,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "rec_lists": {"user_id": "bigint", "movie_id": "bigint", "position": "int",
                   "algo": "string", "served_at": "timestamp"},
     "movie_vectors": {"movie_id": "bigint", "embedding": "array<double>"},
+    "csv_lines": {"file": "string", "landed_at": "timestamp", "line_no": "bigint", "line": "string"},
     "vector_pairs": {"src_id": "bigint", "dst_id": "bigint"},
 }
 
