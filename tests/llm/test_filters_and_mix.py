@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from reelrank.llm.mixing import mix, mixed_documents
-from reelrank.llm.near_duplicates import connected_components, near_duplicates, without_near_duplicates
+from reelrank.llm.near_duplicates import connected_components, near_duplicates, without_near_duplicates, parity_bitmap
 from reelrank.llm.quality_rules import cleaned_documents, judge
 from reelrank.llm.surrogates import replace_personal_data
 
@@ -119,3 +120,12 @@ def test_empty_tables(odd_documents):
     none = odd_documents.where("false")
     for result in (cleaned_documents(none), without_near_duplicates(none), replace_personal_data(none, "s"), mixed_documents(none)):
         assert result.count() == 0
+
+
+def test_parity_bitmaps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(1)
+    for size in (1, 40, 600, 5000):
+        a = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
+        b = np.concatenate([a[size // 5:], rng.integers(0, 2 ** 63, size // 7, dtype=np.uint64)])
+        bits = np.unpackbits((parity_bitmap(a) ^ parity_bitmap(b)).view(np.uint8)).sum()
+        assert bits <= len(np.setxor1d(a, b))
