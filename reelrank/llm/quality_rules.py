@@ -6,10 +6,9 @@ line are counted, lines above the limits are removed, and a document that
 loses most of its text with them is rejected.
 
 Copies of one article share all their lines without any of them being
-boilerplate.  The lowest and highest line hash of a document tell its variant,
-which copies and near copies mostly have in common; a line counts as
-boilerplate only if it stands in many variants, and most documents that hold
-it are variants of their own.
+boilerplate, so documents with the same words count once.  Documents that
+differ in a word count each: by their lines, edited copies of an article
+cannot be told from pages that fill in one template.
 """
 
 from __future__ import annotations
@@ -60,7 +59,7 @@ def profile(docs: DataFrame, host: str = "source", carry: list[str] | None = Non
     step = lambda at, i: F.least(F.coalesce(F.get("repeated", i + 1) - at, F.lit(3)), F.lit(3))
     covered = F.aggregate(F.transform("repeated", step), F.lit(0), lambda total, x: total + x)
     return measured.select(
-        "doc", "host", "n_words",
+        "doc", "host", "n_words", F.xxhash64("words").alias("content"),
         F.length("joined").cast("long").alias("word_chars"),
         (F.length("joined") - F.length(F.regexp_replace("joined", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -69,14 +68,11 @@ def profile(docs: DataFrame, host: str = "source", carry: list[str] | None = Non
 
 
 def frequent_lines(rows: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``host, hash`` of the lines that stand in too many documents of a host."""
-    hashes = F.transform("lines", lambda x: x["hash"])
-    variants = (rows.select("host", F.array_min(hashes).alias("lowest"), F.array_max(hashes).alias("highest"),
-                            F.explode(F.array_distinct(hashes)).alias("hash"))
-                .groupBy("host", "hash", "lowest", "highest").agg(F.count(F.lit(1)).alias("documents")))
-    return (variants.groupBy("host", "hash")
-            .agg(F.count(F.lit(1)).alias("variants"), F.sum("documents").alias("documents"))
-            .where((F.col("variants") > max_documents) & (F.col("variants") * 2 >= F.col("documents")))
+    """``host, hash`` of the lines that stand in too many distinct documents of a host."""
+    hashes = F.array_distinct(F.transform("lines", lambda x: x["hash"]))
+    return (rows.select("host", "content", F.explode(hashes).alias("hash")).distinct()
+            .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents"))
+            .where(F.col("documents") > max_documents)
             .select("host", "hash"))
 
 
@@ -87,8 +83,8 @@ def judge(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUME
     ``docs`` has ``text`` and the column ``host``; ``doc`` holds its columns,
     or those named by ``carry``.  ``removed_lines`` are hashes, null if there
     are none.  A null or empty text has no words and fails the base rules; a
-    null host counts as the host without a name.  Repeated rows are documents
-    of their own, but of one variant.
+    null host counts as the host without a name.  Repeated rows are judged each,
+    but count once for the frequency of their lines.
     """
     rows = written(profile(docs, host, carry).withColumn("row", F.monotonically_increasing_id()), "quality-profile")
     removed = (rows.select("row", "host", F.explode("lines").alias("line"))
@@ -102,7 +98,7 @@ def judge(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUME
     return (rows.join(removed, "row", "left")
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & ~depleted)
-            .drop("row", "host", "lines", "removed_chars"))
+            .drop("row", "host", "content", "lines", "removed_chars"))
 
 
 def cleaned_documents(docs: DataFrame, **options) -> DataFrame:

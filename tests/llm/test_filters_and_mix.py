@@ -38,6 +38,20 @@ def test_a_document_of_shared_lines_is_rejected(spark):
     assert all(kept for i, kept in judged.items() if i >= 100)
 
 
+def test_a_host_of_template_pages_is_rejected(spark):
+    template = [_text(i, 20) for i in range(20)]
+    rows = [(i, "\n".join([*template, _text(100 + i, 5)]), "a") for i in range(60)]
+    assert not any(r["kept"] for r in judge(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
+def test_copies_of_one_page_do_not_spare_a_footer(spark):
+    footer = "All rights reserved by the publisher"
+    rows = [(i, f"{_text(i)}\n{footer}", "a") for i in range(20)]
+    rows += [(100 + i, f"{_text(99)}\n{footer}", "a") for i in range(60)]
+    texts = {r["doc_id"]: r["text"] for r in cleaned_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert texts == {i: text.split("\n")[0] for i, text, _ in rows}
+
+
 def _shingles(text):
     words = text.lower().split()
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
