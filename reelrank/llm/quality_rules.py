@@ -2,7 +2,7 @@
 
 Menus, cookie notices and footers are lines that many documents of one host
 share.  Lines are normalised and hashed, the documents of a host that hold a
-line are counted, lines above the limits are removed, and a document that
+line are counted, lines above both limits are removed, and a document that
 loses most of its text with them is rejected.
 
 Copies of one article share all their lines without any of them being
@@ -20,8 +20,10 @@ from reelrank.llm.common import carried, with_text, words, written
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line may stand in so many documents of one host.
+#: A line may stand in so many documents of one host, and in this share of them.
+#: The number spares chance matches on small hosts; the share lets the limit grow with the host.
 MAX_DOCUMENTS = 10
+MAX_DOCUMENT_SHARE = 0.05
 #: A document goes if more than this share of its text is removed.
 MAX_REMOVED_SHARE = 0.8
 SYMBOLS = r"[#*$%&|<>]"
@@ -67,17 +69,21 @@ def profile(docs: DataFrame, host: str = "source", carry: list[str] | None = Non
         F.transform("lines", lambda x: F.struct(line_hash(x).alias("hash"), F.length(x).alias("chars"))).alias("lines"))
 
 
-def frequent_lines(rows: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def frequent_lines(rows: DataFrame, max_documents: int = MAX_DOCUMENTS,
+                   max_document_share: float = MAX_DOCUMENT_SHARE) -> DataFrame:
     """``host, hash`` of the lines that stand in too many distinct documents of a host."""
     hashes = F.array_distinct(F.transform("lines", lambda x: x["hash"]))
+    hosts = rows.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of_host"))
     return (rows.select("host", "content", F.explode(hashes).alias("hash")).distinct()
             .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents"))
             .where(F.col("documents") > max_documents)
+            .join(hosts, "host").where(F.col("documents") > max_document_share * F.col("of_host"))
             .select("host", "hash"))
 
 
 def judge(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS,
-          max_removed_share: float = MAX_REMOVED_SHARE, carry: list[str] | None = None) -> DataFrame:
+          max_document_share: float = MAX_DOCUMENT_SHARE, max_removed_share: float = MAX_REMOVED_SHARE,
+          carry: list[str] | None = None) -> DataFrame:
     """``doc``, the base measures, ``removed_lines``, ``base_failed`` and ``kept`` of every document.
 
     ``docs`` has ``text`` and the column ``host``; ``doc`` holds its columns,
@@ -89,7 +95,7 @@ def judge(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUME
     rows = written(profile(docs, host, carry).withColumn("row", F.monotonically_increasing_id()), "quality-profile")
     removed = (rows.select("row", "host", F.explode("lines").alias("line"))
                .select("row", "host", "line.*")
-               .join(frequent_lines(rows, max_documents), ["host", "hash"])
+               .join(frequent_lines(rows, max_documents, max_document_share), ["host", "hash"])
                .groupBy("row").agg(F.sum("chars").alias("removed_chars"), F.collect_set("hash").alias("removed_lines")))
     chars = F.aggregate("lines", F.lit(0), lambda total, x: total + x["chars"])
     base_failed = ((F.col("n_words") < MIN_WORDS)

@@ -52,6 +52,15 @@ def test_copies_of_one_page_do_not_spare_a_footer(spark):
     assert texts == {i: text.split("\n")[0] for i, text, _ in rows}
 
 
+def test_the_same_mix_is_judged_alike_at_ten_times_the_size(spark):
+    def removed(n):
+        menu, quotation = "Home | About | Contact us today", "As the old saying goes"
+        rows = [(i, "\n".join([_text(i)] + [menu] * (i % 5 == 0) + [quotation] * (i % 50 == 1)), "a") for i in range(n)]
+        return {r["doc"]["doc_id"]: len(r["removed_lines"] or []) for r in judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert removed(100) == {i: int(i % 5 == 0) for i in range(100)}
+    assert removed(1000) == {i: int(i % 5 == 0) for i in range(1000)}
+
+
 def _shingles(text):
     words = text.lower().split()
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
