@@ -34,12 +34,13 @@ _given = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _surname = r"\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?"
 #: What counts as personal data, by type; each begins where no word does before it.
 PATTERNS = {
-    "key": r"(?<=password=)[^\s\"']++|(?:AKIA[0-9A-Z]{16}|[0-9a-f]{40})(?!\w)",
+    "key": r"(?<=password=)[^\s\"']++|(?:AKIA[0-9A-Z]{16}|[0-9a-fA-F]{40})(?!\w)",
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "card": r"\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+HEX_KEY = "^[0-9a-fA-F]{40}$"
 #: Names: a given name before another capitalised word, and a surname after a given name or a title.
 #: The lookaheads come first, since few positions pass them.
 NAME = (rf"(?=\p{{Lu}}\p{{L}}{{2,14}}+ \p{{Lu}}\p{{L}})(?<!\p{{L}})(?:{_given})(?= )"
@@ -64,7 +65,7 @@ def _entity(kind: Column, mention: Column) -> Column:
     """One form for all the ways in which an entity is written."""
     digits = F.regexp_replace(mention, r"\D", "")
     return (F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits)
-            .when(kind == "key", mention).otherwise(F.lower(mention)))
+            .when((kind == "key") & ~mention.rlike(HEX_KEY), mention).otherwise(F.lower(mention)))
 
 
 def _pick(options: list[str], digest: Column, at: Column) -> Column:
@@ -116,7 +117,7 @@ def _draw(secret: str) -> Column:
         .when(F.col("kind") == "card", _card(entity, digits))
         .when(F.col("kind") == "key", F.when(entity.startswith("AKIA"), F.concat(
             F.lit("AKIA"), _same_shape(F.substr(entity, F.lit(5)), digest)))
-            .when(entity.rlike("^[0-9a-f]{40}$"), F.left(digest, F.lit(40)))
+            .when(entity.rlike(HEX_KEY), F.left(digest, F.lit(40)))
             .otherwise(F.concat(_same_shape(entity, digest), extra))))
     for group, names in GIVEN_NAMES.items():
         name = F.array_join(picked([n.lower() for n in names], longer), "-")
@@ -158,7 +159,7 @@ def _in_format(kind: Column, mention: Column, surrogate: Column) -> Column:
     numbers = F.array_join(F.transform(F.split(mention, ""), digit), "")
     is_name = kind.startswith("given") | kind.startswith("surname")
     capital = F.array_join(F.transform(F.split(surrogate, "-"), F.initcap), "-")
-    return (F.when(kind.isin("phone", "card"), numbers).when(kind == "key", surrogate)
+    return (F.when(kind.isin("phone", "card"), numbers).when((kind == "key") & ~mention.rlike(HEX_KEY), surrogate)
             .when((mention == F.upper(mention)) & mention.rlike(r"\p{L}"), F.upper(surrogate))
             .when(is_name, capital).otherwise(surrogate))
 

@@ -109,6 +109,14 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert len({m[0] for m in made}) == len({m[1] for m in made}) == 200
 
 
+def test_keys_in_capitals_are_replaced_alike(spark):
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"  # made up for the test
+    docs = spark.createDataFrame([(1, f'token = "{key}"', "a"), (2, f'TOKEN = "{key.upper()}"', "a")], SCHEMA)
+    new = {r["doc_id"]: r["text"].split('"')[1] for r in replace_personal_data(docs, "secret").collect()}
+    assert new[1] != key and len(new[1]) == 40
+    assert new[2] == new[1].upper()
+
+
 def test_targets_are_met_and_capped(spark):
     rng = random.Random(1)
     rows = [(i, " ".join("w%d" % rng.randrange(999) for _ in range(rng.randrange(5, 40))), "abcd"[min(i % 9, 3)])
