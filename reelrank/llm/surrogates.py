@@ -9,20 +9,14 @@ distinct.  Without the secret, originals cannot be recovered by hashing guesses.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import carried, with_text, written
+from reelrank.llm.given_names import GIVEN_NAMES
 
-#: Given names by gender and script; a surrogate keeps both.
-GIVEN_NAMES = {
-    "female-latin": ("Alice Amelie Beatriz Camille Carmen Charlotte Claudia Elena Emily Franziska Hannah Helga "
-                     "Ingrid Isabelle Jennifer Katharina Laura Manon Maria Mary Patricia Sarah Sofia Susanne").split(),
-    "male-latin": ("Alejandro Andreas Antoine Carlos Charles Diego Edward Felipe Friedrich George Guillaume Henri "
-                   "Heinrich James Javier John Jürgen Klaus Michael Miguel Olivier Robert Thomas William").split(),
-    "female-cyrillic": "Анна Галина Екатерина Елена Ирина Людмила Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    "male-cyrillic": "Александр Алексей Андрей Борис Дмитрий Иван Михаил Николай Павел Сергей Фёдор Юрий".split(),
-}
 #: Syllables that invented surnames are made of.
 SURNAME_SYLLABLES = {
     "latin": "bar del fen gor hal kem lin mor nar pol ros sel tam ver wil zan".split(),
@@ -30,14 +24,27 @@ SURNAME_SYLLABLES = {
 }
 TITLES = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split()
 
-_given = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+#: The given names by their first two letters, so that few alternatives are tried.
+_given = "|".join(f"{start}(?:{'|'.join(name[2:] for name in names)})" for start, names in groupby(
+    sorted((name for names in GIVEN_NAMES.values() for name in names), key=lambda name: (name[:2], -len(name))), lambda name: name[:2]))
 _surname = r"\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?"
+#: Phone numbers: 3-3-4; with a country code, by the length that is usual there; and as written within
+#: France, Germany or Britain, Spain, and Russia.  No further digits stand beside the latter.
+_own_layouts = (r"0[1-9](?<gap>[ .-])\d\d(?:\k<gap>\d\d){3}|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])(?:\d{5,8}|\d{3,4} \d{3,4})"
+                r"|[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d|8[ -]?\(?\d{3}\)?[ -]\d{3}[ -]\d\d[ -]\d\d")
+_three_three_four = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_digit = r"(?:[ ./()-]{0,2}\d)"
+_abroad = (rf"\+(?:3[34](?: ?\(0\))?{_digit}{{9}}|(?:1|7|44)(?: ?\(0\))?{_digit}{{9,10}}"
+           rf"|(?!1|7|3[34]|44)[2-9]{_digit}{{7,14}})")
+#: What stands before the subscriber's own number: the country code, or the digit dialled instead of it.
+PHONE_PREFIX = (r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ ./-]*(?:\(?0\)?)?"
+                r"|\(?0|8(?=[ (-]*\d{3}[) -]+\d{3}[ -]\d\d[ -]\d\d$))")
 #: What counts as personal data, by type; each begins where no word does before it.
 PATTERNS = {
     "key": r"(?<=password=)[^\s\"']++|(?:AKIA[0-9A-Z]{16}|[0-9a-fA-F]{40})(?!\w)",
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    "phone": rf"(?:{_three_three_four}|{_abroad})(?![\w-])|(?<!\d[ .-])(?:{_own_layouts})(?![ .-]?\d|[\w-])",
     "card": r"\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 HEX_KEY = "^[0-9a-fA-F]{40}$"
@@ -64,7 +71,9 @@ def _kind(mention: Column) -> Column:
 def _entity(kind: Column, mention: Column) -> Column:
     """One form for all the ways in which an entity is written."""
     digits = F.regexp_replace(mention, r"\D", "")
-    return (F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits)
+    own_number = F.regexp_replace(F.regexp_replace(mention, PHONE_PREFIX, ""), r"\D", "")
+    return (F.when((kind == "phone") & mention.rlike(f"^{_three_three_four}$"), F.right(digits, F.lit(10)))
+            .when(kind == "phone", own_number).when(kind == "card", digits)
             .when((kind == "key") & ~mention.rlike(HEX_KEY), mention).otherwise(F.lower(mention)))
 
 
@@ -113,7 +122,7 @@ def _draw(secret: str) -> Column:
         .when(F.col("kind") == "ip", F.concat_ws(".", *[octet(i) for i in range(4)]))
         .when(F.col("kind") == "phone", F.concat(
             _pick(list("23456789"), digest, F.lit(30)), F.substr(digits, F.lit(1), F.lit(2)),
-            _pick(list("23456789"), digest, F.lit(31)), F.substr(digits, F.lit(3), F.lit(6))))
+            _pick(list("23456789"), digest, F.lit(31)), F.substr(digits, F.lit(3), F.length(entity) - 4)))
         .when(F.col("kind") == "card", _card(entity, digits))
         .when(F.col("kind") == "key", F.when(entity.startswith("AKIA"), F.concat(
             F.lit("AKIA"), _same_shape(F.substr(entity, F.lit(5)), digest)))

@@ -109,6 +109,24 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert len({m[0] for m in made}) == len({m[1] for m in made}) == 200
 
 
+def test_phones_and_names_of_several_countries(spark):
+    # Made-up people and numbers.
+    found = ["+49 30 1234567", "030 1234567", "01 23 45 67 89", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "020 7946 0958",
+             "612 34 56 78", "+34 612 34 56 78", "8 (912) 345-67-89", "+7 912 345-67-89", "Wolfgang Beispiel", "Véronique Exemple"]
+    plain = ["on 01.02.2020 12:30", "rows 01 02 03 04 05 06", "sum 10 000 000 000", "from 2001-02-03 to 2004", "Then Nobody"]
+    docs = spark.createDataFrame([(i, f"x {text}, y", "a") for i, text in enumerate(found + plain)], SCHEMA)
+    new = [r["text"][2:-3] for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    assert new[len(found):] == plain
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    own = lambda text: "".join(c for c in text if c.isdigit())[-9:]
+    for old, text in zip(found[:10], new):
+        assert shape(text) == shape(old) and own(text) != own(old)
+    for i in range(0, 10, 2):
+        assert own(new[i]) == own(new[i + 1])
+    assert new[3][:3] == "+33" and new[9][:2] == "+7"
+    assert not {"Wolfgang", "Beispiel", "Véronique", "Exemple"} & set(" ".join(new).split())
+
+
 def test_keys_in_capitals_are_replaced_alike(spark):
     key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"  # made up for the test
     docs = spark.createDataFrame([(1, f'token = "{key}"', "a"), (2, f'TOKEN = "{key.upper()}"', "a")], SCHEMA)
