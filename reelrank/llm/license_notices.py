@@ -7,7 +7,9 @@ by single MinHash values: two windows share one with a probability equal to
 their similarity, and the worst case, a notice of five words in a window of
 eight, has 4/7; all 14 values then miss it once in 140,000.  What the lookup
 retrieves is verified by the share of the notice's word pairs that stand in the
-retrieved windows and their surroundings.
+retrieved windows and their surroundings.  Notices of neighbouring licences differ
+in a word or two, so the pairs with a version or a term such as NonCommercial
+must all be there.
 """
 
 from __future__ import annotations
@@ -21,6 +23,11 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.common import words
 
+_GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
+        "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 #: Notices by licence; several may stand for one.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
@@ -29,15 +36,31 @@ NOTICES = {
     "MIT": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-                "version 3 of the License, or (at your option) any later version"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "ISC": ["Released under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Licensed under the Mozilla Public License, version 2.0"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0",
+                "made available under the terms of the Eclipse Public License v. 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "This work is licensed under a Creative Commons CC0 1.0 Universal License"],
+} | {
+    name: [f"This work is licensed under the GNU {kind} Public License, version {version}",
+           f"under the terms of the GNU {kind} Public License as published by the Free Software Foundation, either "
+           f"version {version} of the License, or (at your option) any later version"]
+    for name, (kind, version) in _GNU.items()
+} | {
+    f"CC-{short}-{version}": [f"Licensed under CC {short} {version}",
+                              f"This work is licensed under a Creative Commons {long} {version} {scope} License"]
+    for short, long in _CREATIVE_COMMONS.items() for version, scope in (("4.0", "International"), ("3.0", "Unported"))
 }
+#: Words that tell a licence from its neighbours, together with the word before them or the one after them.
+TELLING_AFTER = r"^(?:\d.*|general|sa|nc|nd|sharealike|noncommercial|noderivatives)$"
+TELLING_BEFORE = r"^(?:apache|mit|isc|mozilla|eclipse|boost|cc0)$"
 #: Pairs of neighbouring words in a window of eight words, and the step between a text's windows.
 WINDOW_PAIRS, STEP = 7, 4
 #: Word pairs that a text window brings along on each side, for the verification.
@@ -57,7 +80,7 @@ def _with_pairs(texts: DataFrame, *keep: str) -> DataFrame:
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}.]+|\.(?!\d)", " ")
     following = F.slice("plain", 2, F.greatest(F.size("plain") - 1, F.lit(0)))
     return (texts.select(*keep, words(plain).alias("plain"))
-            .select(*keep, F.transform(following, lambda word, i: F.xxhash64(F.get("plain", i), word)).alias("pairs")))
+            .select(*keep, "plain", F.transform(following, lambda word, i: F.xxhash64(F.get("plain", i), word)).alias("pairs")))
 
 
 def _min_hashes(pairs: str) -> list[Column]:
@@ -76,13 +99,15 @@ def _min_hashes(pairs: str) -> list[Column]:
 
 
 def notice_table(spark, notices: dict[str, list[str]]) -> DataFrame:
-    """``notice, license, pairs`` of every notice of three words or more."""
+    """``notice, license, pairs, telling`` of every notice of three words or more; ``telling`` are the pairs it must have."""
     listed = [(license, text) for license, texts in notices.items() for text in texts if len(re.findall(r"\w+", text)) > 2]
     if sum(len(text) for _, text in listed) > MAX_NOTICE_CHARS:
         raise ValueError(f"the notices have more than {MAX_NOTICE_CHARS} characters")
     rows = [(i, license, text) for i, (license, text) in enumerate(listed)]
+    tells = lambda pair, i: F.get("plain", i).rlike(TELLING_BEFORE) | F.get("plain", i + 1).rlike(TELLING_AFTER)
     return (_with_pairs(spark.createDataFrame(rows, "notice int, license string, text string"), "notice", "license")
-            .withColumn("pairs", F.array_distinct("pairs")))
+            .select("notice", "license", F.array_distinct("pairs").alias("pairs"),
+                    F.array_distinct(F.filter("pairs", tells)).alias("telling")))
 
 
 def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
@@ -111,12 +136,16 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None) -
                .where(of_notice)
                .select("doc_id", "w.at", "w.around", F.explode(F.array(*_min_hashes("w.window"))).alias("value")))
     retrieved = windows.join(F.broadcast(entries), "value").select("doc_id", "at", "around", "notice").distinct()
-    sized = known.select("notice", "license", F.size("pairs").alias("n_pairs"), F.explode("pairs").alias("pair"))
+    sized = known.select("notice", "license", F.size("pairs").alias("n_pairs"), "telling", F.explode("pairs").alias("pair"))
+    sized = sized.select("notice", "license", "n_pairs", F.size("telling").alias("n_telling"), "pair",
+                         F.array_contains("telling", F.col("pair")).alias("tells"))
     verified = (retrieved.select("doc_id", "at", "notice", F.explode("around").alias("pair"))
                 .join(F.broadcast(sized), ["notice", "pair"])
-                .groupBy("doc_id", "license", "notice", "n_pairs")
-                .agg(F.countDistinct("pair").alias("found"), F.min("at").cast("long").alias("at"))
+                .groupBy("doc_id", "license", "notice", "n_pairs", "n_telling")
+                .agg(F.size(F.collect_set("pair")).alias("found"),
+                     F.size(F.collect_set(F.when(F.col("tells"), F.col("pair")))).alias("found_telling"),
+                     F.min("at").cast("long").alias("at"))
                 .withColumn("containment", F.col("found") / F.col("n_pairs"))
-                .where(F.col("containment") >= MIN_CONTAINMENT))
+                .where((F.col("containment") >= MIN_CONTAINMENT) & (F.col("found_telling") == F.col("n_telling"))))
     return (verified.groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.min("at").alias("at")))

@@ -110,6 +110,24 @@ def test_notices_are_found_where_stated(spark, odd_documents):
     assert find_notices(odd_documents).count() == 0
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    filler = " ".join(f"filler{i}" for i in range(30))
+    work = "This work is licensed under"
+    stated = [(f"{work} the GNU General Public License, version 2", {"GPL-2.0"}),
+              (f"{work} the GNU General Public License, version 3", {"GPL-3.0"}),
+              (f"{work} the GNU Lesser General Public License, version 3", {"LGPL-3.0"}),
+              ("Licensed under the Apache License, Version 1.1", set()),
+              (f"{work} a Creative Commons Attribution 4.0 International License", {"CC-BY-4.0"}),
+              (f"{work} a Creative Commons Attribution-NonCommercial 4.0 International License", {"CC-BY-NC-4.0"}),
+              (f"{work} a Creative Commons Attribution-ShareAlike 4.0 International License", {"CC-BY-SA-4.0"}),
+              ("Licensed under CC BY 4.0", {"CC-BY-4.0"}), ("Licensed under CC BY-NC-SA 4.0", {"CC-BY-NC-SA-4.0"}),
+              ("Released under the ISC License", {"ISC"}),
+              ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", {"MPL-2.0"})]
+    docs = spark.createDataFrame([(i, f"{filler} {text} {filler}") for i, (text, _) in enumerate(stated)], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in find_notices(docs).collect()}
+    assert found == {(i, name) for i, (_, names) in enumerate(stated) for name in names}
+
+
 def test_search_is_exact_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = [(int(i), rng.normal(0, 0.2, 6).round(1).tolist()) for i in range(300)] + [(i, [0.5] * 6) for i in range(300, 340)]
