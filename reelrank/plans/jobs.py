@@ -84,8 +84,8 @@ from reelrank.storage import TableStore
 # Split point between the stored history and the update batch of the
 # incremental and refresh jobs.
 UPDATE_CUTOFF = datetime.datetime(2024, 7, 1, tzinfo=datetime.timezone.utc)
-# History cap of the capped co-occurrence job: movies per user.
-HISTORY_CAP = 1000
+# Setting that caps the movies per user in the capped co-occurrence job; without it all count.
+HISTORY_CAP_SETTING = "spark.reelrank.historyCap"
 # Estimated cosine a sampled item neighbour must reach to be kept.
 STRONG_SIMILARITY = 0.3
 # Held-out examples of the FM jobs: row ids ending in this character.
@@ -224,7 +224,8 @@ def item_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capped_item_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return capped_item_cooccurrence(_ratings(spark, tables_dir), HISTORY_CAP)
+    cap = spark.conf.get(HISTORY_CAP_SETTING, None)
+    return capped_item_cooccurrence(_ratings(spark, tables_dir), int(cap) if cap else None)
 
 
 def candidate_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:

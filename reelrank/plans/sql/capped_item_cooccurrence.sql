@@ -1,15 +1,8 @@
--- Co-occurrence over each user's 1000 most recently rated movies (latest rated_at
--- of the pair, lower movie id on ties); weight 1/ln(1 + d(u)) with d(u) the user's
--- full number of distinct movies; support = users contributing the pair.
-WITH latest AS (
-  SELECT user_id, movie_id, max(rated_at) AS last_rated_at
-  FROM ratings GROUP BY user_id, movie_id),
-ranked AS (
-  SELECT user_id, movie_id,
-         count(*) OVER (PARTITION BY user_id) AS d,
-         row_number() OVER (PARTITION BY user_id ORDER BY last_rated_at DESC, movie_id) AS rn
-  FROM latest),
-kept AS (SELECT user_id, movie_id, d FROM ranked WHERE rn <= 1000)
+-- Co-occurrence over all movies of each user, as no history cap is set; weight
+-- 1/ln(1 + d(u)) with d(u) the user's number of distinct movies; support = users
+-- contributing the pair.
+WITH inter AS (SELECT DISTINCT user_id, movie_id FROM ratings),
+kept AS (SELECT user_id, movie_id, count(*) OVER (PARTITION BY user_id) AS d FROM inter)
 SELECT a.movie_id AS src_id, b.movie_id AS dst_id,
        sum(1.0 / ln(1 + a.d)) AS weight, count(*) AS support
 FROM kept a JOIN kept b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id

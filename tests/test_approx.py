@@ -18,6 +18,7 @@ from reelrank.operators.interactions import capped_item_cooccurrence, item_coocc
 from reelrank.operators.recommend import user_neighbors_cosine
 from reelrank.operators.similarity import item_similarity_cosine
 from reelrank.operators.vector_neighbors import movie_vector_neighbors
+from reelrank.plans import jobs
 from reelrank.sources.tables import read_table
 from tests.conftest import rows
 
@@ -222,3 +223,17 @@ def test_approx_user_neighbors_against_exact(spark):
                 assert sim == pytest.approx(wanted[dst], abs=1e-9)
         recalls.append(len(set(found) & set(wanted)) / len(wanted))
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_histories_are_capped_only_on_request(spark, tmp_path):
+    rated = F.timestamp_seconds(F.col("id"))
+    (spark.range(1, 1003).select(F.lit(1).cast("long").alias("user_id"), F.col("id").alias("movie_id"),
+                                 F.lit(4.0).alias("rating"), rated.alias("rated_at"), rated.alias("ingested_at"))
+     .write.parquet(str(tmp_path / "ratings.parquet")))
+    movies = lambda: jobs.capped_item_cooccurrence_job(spark, str(tmp_path)).select("src_id").distinct().count()
+    assert movies() == 1002
+    spark.conf.set(jobs.HISTORY_CAP_SETTING, "5")
+    try:
+        assert movies() == 5
+    finally:
+        spark.conf.unset(jobs.HISTORY_CAP_SETTING)
