@@ -16,10 +16,18 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2,
     weights[-1] = np.log(rate / (1 - rate))
     if len(set(labels.tolist())) < 2:
         return weights
+
+    def loss(w: np.ndarray) -> float:
+        z = np.clip(features @ w[:-1] + w[-1], -30, 30)
+        return float(np.logaddexp(0, z).sum() - labels @ z + ridge / 2 * w @ w)
     for _ in range(steps):
         p = logistic(features, weights)
         slope = x.T @ (p - labels) + ridge * weights
-        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(weights)), slope)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(weights)), slope)
+        # A full step can overshoot where the classes are far apart.
+        while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step /= 2
+        weights -= step
     return weights
 
 

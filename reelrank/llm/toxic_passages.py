@@ -23,12 +23,14 @@ from reelrank.llm.calibration import fit_logistic, logistic
 from reelrank.llm.common import words
 from reelrank.llm.labels import held_out, training_documents
 
-#: Labelled documents to learn from, and scored words to keep, at most.
-TRAINING_DOCUMENTS, SCORED_WORDS = 20_000, 20_000
+#: Labelled documents to learn from, at most.
+TRAINING_DOCUMENTS = 20_000
 #: Weight of the prior, in documents, and the evidence a word needs, in standard deviations.
 PRIOR_DOCUMENTS, MIN_EVIDENCE = 200.0, 2.4
-#: Cost of a word without evidence.
-GAP = 0.05
+#: The log-odds a word needs.  With many labels even tiny differences of common words are certain, but mark no passage.
+MIN_SCORE = 1.6
+#: Cost of a word without evidence: at least this, and this many times what words gain on average in other text.
+LEAST_GAP, GAP_TIMES = 0.05, 2.0
 TOXIC_FROM = 0.3
 #: A passage is significant if chance gives one as good in fewer texts than this share.
 MAX_CHANCE = 0.01
@@ -36,46 +38,40 @@ PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>"
 
 
 class ToxicityModel(NamedTuple):
-    """Word scores, the decay and factor of the extreme-value law, and the calibration."""
+    """Word scores, the cost of other words, the decay and factor of the extreme-value law, and the calibration."""
 
     scores: dict[str, float]
+    gap: float
     decay: float
     factor: float
     weights: np.ndarray
 
 
-def maximal_segments(hits: list[tuple[int, float]], gap: float = GAP) -> list[tuple[float, int, int]]:
-    """``score, first, last`` of all maximal segments of a sequence.
+def maximal_segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[float, int, int]]:
+    """``score, first, last`` of all maximal segments of a sequence, in linear time.
 
     ``hits`` are the places and scores of the positive items in order; every
     other item costs ``gap``.  The scan keeps candidates with the cumulative
-    score before and after them and merges a new one into an earlier one that
-    starts lower and ends lower.  Each candidate is added and merged once.
+    score before and after them, and of each the nearest earlier one that starts
+    lower.  A new candidate follows these links to the first that starts lower
+    than itself, and takes in all from there on if that one also ends lower.
     """
-    found: list[tuple[float, float, int, int]] = []
+    found: list[tuple[float, float, int, int, int]] = []
     total, next_at = 0.0, 0
     for at, score in hits:
-        before = total - gap * (at - next_at)
-        total, next_at = before + score, at + 1
-        low, first = before, at
-        while found:
-            left, right, start, _ = found[-1]
-            if left >= low:
-                # An earlier candidate that starts no lower can still be passed over, not merged.
-                j = len(found) - 1
-                while j >= 0 and found[j][0] >= low:
-                    j -= 1
-                if j < 0 or found[j][1] >= total:
-                    break
-                low, first = found[j][0], found[j][2]
-                del found[j:]
-            elif right >= total:
+        low = total - gap * (at - next_at)
+        total, next_at, first = low + score, at + 1, at
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][0] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][1] >= total:
                 break
-            else:
-                low, first = left, start
-                found.pop()
-        found.append((low, total, first, at))
-    return [(right - left, first, last) for left, right, first, last in found]
+            low, _, first, _, before = found[lower]
+            del found[lower:]
+            lower = before
+        found.append((low, total, first, at, lower))
+    return [(right - left, first, last) for left, right, first, last, _ in found]
 
 
 def _hits(text: str | None, scores: dict[str, float]) -> tuple[int, list[tuple[int, float]]]:
@@ -89,10 +85,10 @@ def _scored(model: ToxicityModel):
             rows = []
             for text in batch["text"]:
                 n, hits = _hits(text, model.scores)
-                # The expected number of chance segments of this score in a text of n words.
-                chance = [(model.factor * n * np.exp(-model.decay * s), a, b) for s, a, b in maximal_segments(hits)]
-                evidence = [-np.log(min(e, 1.0)) for e, _, _ in chance]
-                passages = [[a, b] for e, a, b in chance if e <= MAX_CHANCE]
+                # The logarithm of the expected number of chance segments of this score in a text of n words.
+                chance = [(np.log(model.factor * n) - model.decay * s, a, b) for s, a, b in maximal_segments(hits, model.gap)]
+                evidence = [max(-e, 0.0) for e, _, _ in chance]
+                passages = [[a, b] for e, a, b in chance if e <= np.log(MAX_CHANCE)]
                 rows.append((max(evidence, default=0.0), sum(evidence), passages))
             best, whole, passages = zip(*rows) if rows else ((), (), ())
             features = np.log1p(np.column_stack([best, whole])) if rows else np.zeros((0, 2))
@@ -119,17 +115,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     odds = lambda count, size: F.log((F.col(count) + prior) / (size + PRIOR_DOCUMENTS - F.col(count) - prior + 1e-9))
     spread = F.sqrt(1 / (F.col("t") + prior) + 1 / (F.col("o") + prior))
     learned = (counts.withColumn("score", odds("t", toxic) - odds("o", other)).withColumn("evidence", F.col("score") / spread)
-               .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(SCORED_WORDS).toPandas())
+               .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("score") >= MIN_SCORE)).toPandas())
     scores = dict(zip(learned["word"], learned["score"]))
     # How often each scored word stands in other text, against the words there.
     length = training.where("label = 0").agg(F.sum(F.size(words(F.col("text"))))).first()[0] or 1
     rates = (learned["o"].to_numpy(float) + 0.5) / length
+    # The law needs words to cost more than they gain on average in other text, however many are scored.
+    gap = max(LEAST_GAP, GAP_TIMES * float(rates @ learned["score"].to_numpy(float)))
     low, high = 1e-3, 20.0
     for _ in range(60):
         middle = (low + high) / 2
-        expected = rates @ np.exp(middle * learned["score"].to_numpy(float)) + (1 - rates.sum()) * np.exp(-middle * GAP)
+        expected = rates @ np.exp(middle * learned["score"].to_numpy(float)) + (1 - rates.sum()) * np.exp(-middle * gap)
         low, high = (middle, high) if expected < 1 else (low, middle)
-    model = ToxicityModel(scores, low, max(float(rates.sum()), 1e-9), np.zeros(3))
+    model = ToxicityModel(scores, gap, low, max(float(rates.sum()), 1e-9), np.zeros(3))
     seen = (training.select("text", "label").mapInPandas(
         _scored(model), "label int, best double, whole double, passages array<array<int>>, score double")
         .select("label", "best", "whole").toPandas())

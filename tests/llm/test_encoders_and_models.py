@@ -4,6 +4,7 @@ import io
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -63,20 +64,48 @@ def test_records_round_trip(spark, odd_documents, tmp_path):
 
 def test_segments_are_maximal():
     rng = random.Random(4)
-    for _ in range(300):
-        hits = [(i, rng.choice([0.5, 1.0, 2.0])) for i in range(12) if rng.random() < 0.5]
-        values = [dict(hits).get(i, -0.75) for i in range(12)]
-        found = maximal_segments(hits, gap=0.75)
+    for _ in range(500):
+        hits = [(i, 0.2 + 2 * rng.random()) for i in range(14) if rng.random() < 0.5]
+        values = [dict(hits).get(i, -0.75) for i in range(14)]
 
         def split(low, high):
-            """The best segment of a range, then those left and right of it."""
-            options = [(sum(values[a:b + 1]), a - b, -a) for a in range(low, high) for b in range(a, high)]
-            score, length, a = max(options, default=(0, 0, 0))
-            if score <= 0:
-                return []
-            a, b = -a, -a - length
-            return [*split(low, a), (score, a, b), *split(b + 1, high)]
-        assert sum(s for s, _, _ in found) == pytest.approx(sum(s for s, _, _ in split(0, 12)))
+            """The best segment of a range, between those left and right of it."""
+            score, a, b = max(((sum(values[a:b + 1]), a, b) for a in range(low, high) for b in range(a, high)), default=(0, 0, 0))
+            return [*split(low, a), (score, a, b), *split(b + 1, high)] if score > 0 else []
+        found, expected = maximal_segments(hits, gap=0.75), split(0, 14)
+        assert [s[1:] for s in found] == [s[1:] for s in expected]
+        assert [s[0] for s in found] == pytest.approx([s[0] for s in expected])
+
+
+def test_long_texts_are_scanned_in_linear_time():
+    rng = random.Random(5)
+    for hits in ([(3 * i, rng.random()) for i in range(100_000)], [(i * i, 1.0) for i in range(100_000)]):
+        start = time.process_time()
+        maximal_segments(hits, gap=0.3)
+        assert time.process_time() - start < 1
+
+
+def test_toxic_documents_are_found_among_many_labels(spark):
+    # Made-up texts of common and rare words; with many labels, chance alone tells many of these apart.
+    rng, rows, labels = np.random.default_rng(6), [], []
+    for i in range(8000):
+        words = [f"w{int(x)}" for x in np.minimum(rng.zipf(1.3, 60), 50_000)]
+        if i % 10 == 0:
+            words[7] = f"vile{i % 5}"
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 10 == 0)))
+    docs = spark.createDataFrame([*rows, (8001, "vile0 " * 10_000)], "doc_id long, text string")
+    found = score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))).toPandas()
+    assert found["score"].between(0, 1).all() and found.set_index("doc_id").loc[8001, "predicted"] == 1
+    tested = found[found["held_out"] & (found["doc_id"] < 8000)]
+    toxic = tested["doc_id"] % 10 == 0
+    assert tested[toxic]["predicted"].mean() >= 0.85 and tested[~toxic]["predicted"].mean() <= 0.02
+
+
+@pytest.mark.parametrize("fit, score, label", [(fit_toxicity, score_toxicity, "toxic"), (fit_quality, score_quality, "quality")])
+def test_classifiers_without_labels(spark, odd_documents, fit, score, label):
+    found = score(odd_documents, fit(odd_documents, spark.createDataFrame([], f"doc_id long, {label} int"))).collect()
+    assert len(found) == 10 and all(0 <= r["score"] <= 1 for r in found)
 
 
 @pytest.mark.parametrize("fit, score, label", [(fit_toxicity, score_toxicity, "toxic"), (fit_quality, score_quality, "quality")])
