@@ -2,22 +2,25 @@
 
 Scoring and loss are array expressions evaluated row by row in the JVM and
 averaged with Spark aggregates.  The exact mean gradient, which needs every
-parameter of every row, reduces each Arrow batch to one summed gradient per
-model with NumPy matrix products before Spark adds the partial sums.  Model tables are small parameter tables (one row per
-model); they are attached with a cross join that Spark broadcasts when its
-size statistics allow it and runs as a nested-loop join otherwise.
+parameter for every row, is summed in each task with NumPy matrix products
+before Spark adds the tasks' sums.  Model tables are small parameter tables
+(one row per model).
 Training uses MLlib's distributed ``FMClassifier``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.functions.fm import fm_raw, logistic_loss, positive_class, sigmoid
-from reelrank.session import ensure_checkpoint_dir
+from reelrank.storage import written_once
 
 MODEL_COLUMNS = ["w0", "w", "v"]
 
@@ -86,55 +89,68 @@ def fm_log_loss(examples: DataFrame, models: DataFrame) -> DataFrame:
             .groupBy("model_id").agg(F.avg("loss").alias("log_loss")))
 
 
-_PARTIAL_SCHEMA = "model_id long, n int, k int, n_rows long, total array<double>"
+class Parameters(NamedTuple):
+    """One model as arrays: ``w0``, ``w`` (a value per feature) and ``v`` (a row of factors per feature)."""
+
+    w0: float
+    w: np.ndarray
+    v: np.ndarray
+
+    @classmethod
+    def of(cls, row: Row) -> Parameters:
+        w = np.array(row["w"], float)
+        return cls(float(row["w0"]), w, np.array(row["v"], float).reshape(len(w), -1))
+
+    def gradient_sum(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The summed gradient over examples ``x`` with labels ``y`` of -1 and 1: w0, w, then v row by row."""
+        q, x2 = x @ self.v, x * x
+        raw = self.w0 + x @ self.w + 0.5 * ((q * q).sum(axis=1) - (x2 @ (self.v * self.v)).sum(axis=1))
+        with np.errstate(over="ignore"):
+            g = (1.0 / (1.0 + np.exp(-(y * raw))) - 1.0) * y
+        return np.concatenate([[g.sum()], x.T @ g, (x.T @ (g[:, None] * q) - self.v * (x2.T @ g)[:, None]).ravel()])
 
 
-def _gradient_partials(batches):
-    """Per batch and model: the number of rows and the summed flat gradient.
+def _gradient_entries(examples: DataFrame, models: list[Parameters]) -> DataFrame:
+    """``model, pos, value, n_rows``: each entry of the models' summed gradients, and the number of examples in it.
 
-    Rows arrive filtered to those with a defined output: as many features
-    as the model has weights, none of them null.
+    The parameters go to each task once, and a task sends back one array per model
+    however many examples it reads.  An example with another number of features than
+    the model, or with a null feature, has no defined output and adds nothing.
     """
-    for pdf in batches:
-        for model_id, part in pdf.groupby("model_id", sort=False):
-            first = part.iloc[0]
-            w = np.asarray(first["w"], dtype=np.float64)
-            v = np.array([list(row) for row in first["v"]], dtype=np.float64).reshape(len(w), -1)
-            n, k = v.shape
-            x = np.array([list(f) for f in part["features"]], dtype=np.float64).reshape(-1, n)
-            y = 2.0 * part["label"].to_numpy(dtype=np.float64) - 1.0
-            q = x @ v
-            x2 = x * x
-            raw = float(first["w0"]) + x @ w + 0.5 * ((q * q).sum(axis=1) - (x2 @ (v * v)).sum(axis=1))
-            with np.errstate(over="ignore"):
-                g = (1.0 / (1.0 + np.exp(-(y * raw))) - 1.0) * y
-            grad_v = x.T @ (g[:, None] * q) - v * (x2.T @ g)[:, None]
-            total = np.concatenate([[g.sum()], x.T @ g, grad_v.ravel()])
-            yield pd.DataFrame({"model_id": [int(model_id)], "n": [n], "k": [k],
-                                "n_rows": [len(y)], "total": [total]})
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, counts = [0.0] * len(models), [0] * len(models)
+        for batch in batches:
+            lengths = pc.list_value_length(batch["features"])
+            for i, model in enumerate(models):
+                part = batch.filter(pc.equal(lengths, len(model.w)))
+                if part.num_rows:
+                    x = part["features"].flatten().to_numpy().reshape(part.num_rows, -1)
+                    totals[i] = totals[i] + model.gradient_sum(x, 2.0 * part["label"].to_numpy() - 1.0)
+                    counts[i] += part.num_rows
+        seen = [i for i, n in enumerate(counts) if n]
+        yield pa.record_batch({"model": pa.array(seen, pa.int32()), "n_rows": pa.array([counts[i] for i in seen], pa.int64()),
+                               "total": pa.array([totals[i].tolist() for i in seen], pa.list_(pa.float64()))})
+    whole = examples.where(F.forall("features", lambda value: value.isNotNull()) & F.col("label").isNotNull())
+    return (whole.select(F.col("features").cast("array<double>"), F.col("label").cast("double"))
+            .mapInArrow(sums, "model int, n_rows long, total array<double>")
+            .select("model", "n_rows", F.posexplode("total").alias("pos", "value"))
+            .groupBy("model", "pos").agg(F.sum("value").alias("value"), F.sum("n_rows").alias("n_rows")))
 
 
 def fm_gradient(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Exact mean logistic-loss gradient, long form ``model_id, param, feature, factor, gradient``.
 
     Per example, with ``g = (σ(y·raw) − 1)·y``: ``∂w0 = g``, ``∂w_i = g·x_i``
-    and ``∂v_if = g·(x_i·q_f − v_if·x_i²)``.  Each Arrow batch of (example,
-    model) rows is reduced with matrix products to one summed gradient
-    vector per model, so a task emits a handful of rows however many
-    examples it reads; Spark then adds the partial sums per parameter and
-    divides by the row count.  An example whose feature count does not match
-    the model, or with a null feature, has no defined output and adds nothing.
+    and ``∂v_if = g·(x_i·q_f − v_if·x_i²)``, averaged over the examples with a
+    defined output.  ``models`` is a parameter table of a few rows.
     """
-    defined = ((F.size("features") == F.size("w"))
-               & ~F.exists("features", lambda value: value.isNull()))
-    partials = (_with_models(examples, models)
-                .where(defined)
-                .select("model_id", "features", "label", "w0", "w", "v")
-                .mapInPandas(_gradient_partials, _PARTIAL_SCHEMA))
-    entries = (partials.select("model_id", "n", "k", "n_rows",
-                               F.posexplode("total").alias("pos", "value"))
-               .groupBy("model_id", "n", "k", "pos")
-               .agg((F.sum("value") / F.sum("n_rows")).alias("gradient")))
+    rows = models.select("model_id", *MODEL_COLUMNS).collect()
+    parameters = [Parameters.of(row) for row in rows]
+    shapes = examples.sparkSession.createDataFrame(
+        [(i, row["model_id"], *model.v.shape) for i, (row, model) in enumerate(zip(rows, parameters))],
+        "model int, model_id long, n int, k int")
+    entries = (_gradient_entries(examples, parameters).join(F.broadcast(shapes), "model")
+               .withColumn("gradient", F.col("value") / F.col("n_rows")))
     pos, n, k = F.col("pos"), F.col("n"), F.col("k")
     v_index = pos - n - F.lit(1)
     null_int = F.lit(None).cast("int")
@@ -146,47 +162,28 @@ def fm_gradient(examples: DataFrame, models: DataFrame) -> DataFrame:
                           factor.alias("factor"), "gradient")
 
 
-def gradient_arrays(gradient: DataFrame) -> DataFrame:
-    """Reassemble a long-form gradient into ``model_id, g_w0, g_w, g_v`` arrays."""
-    w0 = (gradient.where(F.col("param") == "w0")
-          .select("model_id", F.col("gradient").alias("g_w0")))
-    w = (gradient.where(F.col("param") == "w").groupBy("model_id")
-         .agg(F.array_sort(F.collect_list(F.struct("feature", "gradient"))).alias("_w"))
-         .select("model_id", F.transform("_w", lambda e: e["gradient"]).alias("g_w")))
-    v_rows = (gradient.where(F.col("param") == "v").groupBy("model_id", "feature")
-              .agg(F.array_sort(F.collect_list(F.struct("factor", "gradient"))).alias("_f"))
-              .select("model_id", "feature",
-                      F.transform("_f", lambda e: e["gradient"]).alias("row")))
-    v = (v_rows.groupBy("model_id")
-         .agg(F.array_sort(F.collect_list(F.struct("feature", "row"))).alias("_v"))
-         .select("model_id", F.transform("_v", lambda e: e["row"]).alias("g_v")))
-    return w0.join(w, "model_id").join(v, "model_id")
-
-
-def gradient_step(models: DataFrame, gradient: DataFrame, learning_rate: float) -> DataFrame:
-    """Apply ``θ ← θ − learning_rate·∂θ`` to every parameter at once."""
-    lr = F.lit(learning_rate)
-    stepped = models.join(gradient_arrays(gradient), "model_id")
-    return stepped.select(
-        "model_id",
-        (F.col("w0") - lr * F.col("g_w0")).alias("w0"),
-        F.zip_with("w", "g_w", lambda a, b: a - lr * b).alias("w"),
-        F.zip_with("v", "g_v", lambda va, vb: F.zip_with(va, vb, lambda a, b: a - lr * b)).alias("v"))
-
-
 def fm_gradient_descent(examples: DataFrame, start: DataFrame, steps: int = 10,
                         learning_rate: float = 0.1) -> DataFrame:
-    """Full-batch gradient descent from ``start`` (rows ``model_id, w0, w, v``).
+    """Full-batch gradient descent from each model of ``start`` (rows ``model_id, w0, w, v``), with the final ``log_loss``.
 
-    Each step's model is checkpointed to the shared work folder, which keeps
-    the plan from growing with the number of steps and makes a lost executor
-    recompute at most one step.
+    A step is one aggregation over the examples, which are written once in the
+    form that the steps read.  Only the summed gradients come back, as many
+    numbers as the models have parameters.
     """
-    ensure_checkpoint_dir(examples.sparkSession)
-    model = start.select("model_id", *MODEL_COLUMNS)
+    examples = written_once(examples.select("features", "label"), "descent-examples")
+    rows = start.select("model_id", *MODEL_COLUMNS).collect()
+    models = [Parameters.of(row) for row in rows]
     for _ in range(steps):
-        model = gradient_step(model, fm_gradient(examples, model), learning_rate).checkpoint()
-    return model.join(fm_log_loss(examples, model), "model_id")
+        means = [np.zeros(1 + model.w.size + model.v.size) for model in models]
+        for entry in _gradient_entries(examples, models).collect():
+            means[entry["model"]][entry["pos"]] = entry["value"] / entry["n_rows"]
+        models = [Parameters(model.w0 - learning_rate * mean[0], model.w - learning_rate * mean[1:1 + model.w.size],
+                             model.v - learning_rate * mean[1 + model.w.size:].reshape(model.v.shape))
+                  for model, mean in zip(models, means)]
+    final = examples.sparkSession.createDataFrame(
+        [(row["model_id"], float(model.w0), model.w.tolist(), model.v.tolist()) for row, model in zip(rows, models)],
+        "model_id long, w0 double, w array<double>, v array<array<double>>")
+    return final.join(fm_log_loss(examples, final), "model_id")
 
 
 # ---------------------------------------------------------------- training

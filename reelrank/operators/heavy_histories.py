@@ -1,0 +1,122 @@
+"""Nearest movies without expanding the largest histories into pairs.
+
+A user with ``d`` movies adds ``d²/2`` pairs to the co-occurrence graph, all of the same
+small weight.  Nearly none of them ends up among the nearest neighbours of a movie, so
+building them only to rank them away is the largest part of the work.
+
+Here the few largest histories become bits: every movie carries the set of those
+users who hold it.  Movies with the same set have the same weight with any
+given movie from these users, so only the least popular of each set can be
+neighbours on that account alone.  All other histories form pairs as usual,
+and the bits that both movies share complete the sum.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelrank.functions.ranking import SCORE_DECIMALS, rank_top
+from reelrank.operators.pairs import DEFAULT_BLOCK_ROWS, group_sizes, within_group_pairs
+from reelrank.storage import written_once
+
+#: Histories held as bits.  So many users have at most 63 sets, which bounds every table of sets; each further user doubles it.
+BITSET_USERS = 6
+
+
+def _weight(size: Column) -> Column:
+    """What one user adds to a pair of their movies: less, the more movies they have."""
+    return F.lit(1.0) / F.log1p(size.cast("double"))
+
+
+def _shared_weight(bits: Column, weights: list[float]) -> Column:
+    """The summed weight of the users in a set."""
+    return reduce(add, (F.when(bits.bitwiseAND(F.lit(1 << i)) != 0, w).otherwise(0.0) for i, w in enumerate(weights)), F.lit(0.0))
+
+
+def _contenders(rows: DataFrame, group: str, value: str, k: int, slack: float) -> DataFrame:
+    """Rows that may be among the ``k`` best of their group.
+
+    Of equal values the ``k`` lowest movie ids can; of different ones those down to the
+    k-th value, and ``slack`` below it, since values may become equal by later rounding.
+    """
+    equal = Window.partitionBy(group, value).orderBy("movie_id")
+    ranked = Window.partitionBy(group).orderBy(F.col(value).desc(), "movie_id")
+    rows = rows.withColumn("_place", F.row_number().over(equal)).where(F.col("_place") <= k).drop("_place")
+    least = (rows.withColumn("_place", F.row_number().over(ranked)).where(F.col("_place") <= k)
+             .groupBy(group).agg(F.min(value).alias("_value"), F.count(F.lit(1)).alias("_n")))
+    return (rows.join(F.broadcast(least), group)
+            .where((F.col("_n") < k) | (F.col(value) >= F.col("_value") - slack)).drop("_value", "_n"))
+
+
+def nearest_by_cooccurrence(ratings: DataFrame, k: int, bitset_users: int = BITSET_USERS,
+                            block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``src_id, dst_id, sim, rank``: the same rows as ranking all of ``item_similarity_iuf``.
+
+    The ``bitset_users`` largest histories never form pairs.
+    """
+    held = ratings.select("user_id", "movie_id").distinct()
+    largest = group_sizes(held, "user_id").orderBy(F.desc("group_size"), "user_id").limit(bitset_users)
+    largest = largest.withColumn("weight", _weight(F.col("group_size"))).orderBy(F.desc("group_size"), "user_id").collect()
+    users, weights = [row["user_id"] for row in largest], [row["weight"] for row in largest]
+    bit = reduce(lambda other, i: F.when(F.col("user_id") == users[i], 1 << i).otherwise(other), range(len(users)), F.lit(0))
+    movies = (held.groupBy("movie_id").agg(F.bit_or(bit).alias("bits"), F.count(F.lit(1)).alias("n_users"))
+              .select("movie_id", "bits", (F.lit(1.0) / F.sqrt(F.col("n_users").cast("double"))).alias("scale")))
+    movies = written_once(movies, "movie-bits")
+
+    # At most 63 sets with little more than k movies each, however many movies there are.
+    found = _near_by_bits(movies.where("bits <> 0"), k, weights).collect() if users else []
+    near = held.sparkSession.createDataFrame(found, "bits int, dst_id long, value double")
+    near = (movies.join(F.broadcast(near), "bits").where("movie_id <> dst_id")
+            .select(F.col("movie_id").alias("src_id"), "dst_id", (F.col("value") * F.col("scale")).alias("sim")))
+    # With k + 1 values at hand, a movie needs no neighbour below the least of them.
+    values: dict[int, list[float]] = {}
+    for row in found:
+        values.setdefault(row["bits"], []).append(row["value"])
+    floor_of = F.array(*[F.lit(min(values[bits]) if len(values.get(bits, [])) > k else 0.0) for bits in range(1 << len(users))])
+
+    # Pairs carry what their similarity needs, so the edges are never joined to the movies.
+    others = held.where(~F.col("user_id").isin(users)).join(movies, "movie_id")
+    pairs = within_group_pairs(others, "user_id", "movie_id", ["bits", "scale"], block_rows)
+    both_bits = F.shiftleft("src_bits", len(users)) + F.col("dst_bits")
+    shared = F.shiftright("both_bits", len(users)).bitwiseAND(F.col("both_bits"))
+    edges = (pairs.groupBy(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"))
+             .agg(F.sum(_weight(F.col("group_size"))).alias("weight"), F.max(both_bits).alias("both_bits"),
+                  F.max("src_scale").alias("src_scale"), F.max("dst_scale").alias("dst_scale"))
+             .select("src_id", "dst_id", "src_scale", "dst_scale",
+                     ((F.col("weight") + _shared_weight(shared, weights)) * F.col("src_scale") * F.col("dst_scale")).alias("sim"),
+                     F.get(floor_of, F.shiftright("both_bits", len(users))).alias("src_floor"),
+                     F.get(floor_of, F.col("both_bits").bitwiseAND((1 << len(users)) - 1)).alias("dst_floor")))
+    reaches = [F.col("sim") >= F.col(f"{end}_floor") * F.col(f"{end}_scale") - 10.0 ** -SCORE_DECIMALS for end in ("src", "dst")]
+    edges = (edges.where(reaches[0] | reaches[1])
+             .select("src_id", "dst_id", "sim", F.explode(F.array(F.when(reaches[0], 0), F.when(reaches[1], 1))).alias("end"))
+             .where(F.col("end").isNotNull())
+             .select(F.when(F.col("end") == 0, F.col("src_id")).otherwise(F.col("dst_id")).alias("src_id"),
+                     F.when(F.col("end") == 0, F.col("dst_id")).otherwise(F.col("src_id")).alias("dst_id"), "sim"))
+
+    # A movie can be there twice, through pairs and through bits alone, so twice as many are kept at first.
+    best = rank_top(edges.unionByName(near), "src_id", "sim", "dst_id", 2 * k, rank_col="_place")
+    best = best.groupBy("src_id", "dst_id").agg(F.max("sim").alias("sim"))
+    return rank_top(best, "src_id", "sim", "dst_id", k)
+
+
+def _near_by_bits(movies: DataFrame, k: int, weights: list[float]) -> DataFrame:
+    """``bits, dst_id, value``: for each set of users, the movies that they alone could make one of the ``k`` nearest.
+
+    The similarity to a movie with that set is ``value`` times the movie's own scale.
+    """
+    unit = 10.0 ** -SCORE_DECIMALS
+    # Scaling by the other movie can bring values this close before they are rounded.
+    slack = unit / (movies.agg(F.min("scale")).first()[0] or 1.0)
+    # One more than k, as a movie finds itself among them.
+    members = _contenders(movies, "bits", "scale", k + 1, slack / min(weights, default=1.0))
+    each = F.explode(F.filter(F.array(*[F.lit(1 << i) for i in range(len(weights))]), lambda b: b.bitwiseAND(F.col("bits")) != 0))
+    sets = movies.select("bits").distinct().select(F.col("bits").alias("own"), each.alias("bit"))
+    shared = F.col("own").bitwiseAND(F.col("bits"))
+    # Two sets meet at each bit that they share, and count at the lowest.
+    met = (sets.join(members.select("*", each.alias("bit")), "bit").where(shared.bitwiseAND(-shared) == F.col("bit"))
+           .select("own", "movie_id", (_shared_weight(shared, weights) * F.col("scale")).alias("value")))
+    return _contenders(met, "own", "value", k + 1, slack).select(F.col("own").alias("bits"), F.col("movie_id").alias("dst_id"), "value")

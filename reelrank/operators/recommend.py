@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import SCORE_DECIMALS, rank_top
 from reelrank.operators.cleaning import interactions, rating_matrix
+from reelrank.operators.heavy_histories import nearest_by_cooccurrence
 from reelrank.operators.interactions import filter_min_history
 from reelrank.operators.scoring import score_item_implicit, score_item_weighted, score_user_based
 from reelrank.operators.similarity import (
     item_similarity_corated,
-    item_similarity_iuf,
     top_k_neighbors,
     user_similarity_cosine,
 )
@@ -31,7 +31,7 @@ def top_n_items(scores: DataFrame, n: int) -> DataFrame:
 
 def item_neighbors_iuf(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` implicit co-occurrence neighbours of every movie."""
-    return top_k_neighbors(item_similarity_iuf(ratings), k).select("src_id", "dst_id", "sim", "rank")
+    return nearest_by_cooccurrence(ratings, k).select("src_id", "dst_id", "sim", "rank")
 
 
 def item_neighbors_corated(ratings: DataFrame, k: int = 3, min_items: int = 2) -> DataFrame:

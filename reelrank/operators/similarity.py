@@ -2,8 +2,9 @@
 
 All similarities are symmetric, so each is aggregated once per unordered
 pair (``src_id < dst_id``), normalised on that half, and mirrored at the end.
-Norms and popularities are aggregated per id before they are joined, so the
-pair table is never widened with raw rows.
+What a pair needs of its two ids (norm, popularity) is divided out of the
+interactions before these form pairs, so the edges, the largest table of
+all, are never joined to anything.
 """
 
 from __future__ import annotations
@@ -13,32 +14,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import rank_top
 from reelrank.functions.vectors import truncated_cosine
-from reelrank.operators.interactions import (
-    cooccurrence_half,
-    interaction_pairs,
-    item_pairs,
-    item_popularity,
-    user_pairs,
-)
-from reelrank.operators.pairs import DEFAULT_BLOCK_ROWS, mirror
-
-# Largest per-id lookup table (one row per movie or user) that is broadcast
-# to the edge joins, estimated as rows times bytes per row.
-MAX_LOOKUP_BROADCAST_BYTES = 512 * 1024 * 1024
-_LOOKUP_ROW_BYTES = 32
-
-
-def _lookup(table: DataFrame) -> DataFrame:
-    """``table`` marked for broadcast when its counted size is under the limit.
-
-    Per-id tables grow with the catalog, not with the interactions, and the
-    edge table they are joined to is the largest in the plan; broadcasting
-    them spares two shuffles of the edges.  A table over the limit is joined
-    by shuffle instead.
-    """
-    if table.count() * _LOOKUP_ROW_BYTES <= MAX_LOOKUP_BROADCAST_BYTES:
-        return F.broadcast(table)
-    return table
+from reelrank.operators.interactions import item_pairs, item_popularity, user_pairs
+from reelrank.operators.pairs import DEFAULT_BLOCK_ROWS, mirror, within_group_pairs
 
 
 def _safe_ratio(numerator: Column, denominator: Column) -> Column:
@@ -49,14 +26,12 @@ def _safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 def item_similarity_iuf(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Implicit similarity ``W(i,j) = C(i,j) / sqrt(n(i)·n(j))`` with exact counts."""
-    half = cooccurrence_half(interaction_pairs(ratings, block_rows))
-    popularity = _lookup(item_popularity(ratings))
-    src_pop = popularity.select(F.col("movie_id").alias("src_id"), F.col("n_users").alias("n_src"))
-    dst_pop = popularity.select(F.col("movie_id").alias("dst_id"), F.col("n_users").alias("n_dst"))
-    sim = F.col("weight") / F.sqrt(F.col("n_src").cast("double") * F.col("n_dst").cast("double"))
-    normalised = (half.join(src_pop, "src_id").join(dst_pop, "dst_id")
-                  .select("src_id", "dst_id", sim.alias("sim"), "support"))
-    return mirror(normalised)
+    held = ratings.select("user_id", "movie_id").distinct()
+    scales = item_popularity(held).select("movie_id", (F.lit(1.0) / F.sqrt(F.col("n_users").cast("double"))).alias("scale"))
+    pairs = within_group_pairs(held.join(scales, "movie_id"), "user_id", "movie_id", ["scale"], block_rows)
+    weight = F.col("src_scale") * F.col("dst_scale") / F.log1p(F.col("group_size").cast("double"))
+    return mirror(pairs.groupBy(F.col("src").alias("src_id"), F.col("dst").alias("dst_id"))
+                  .agg(F.sum(weight).alias("sim"), F.count(F.lit(1)).alias("support")))
 
 
 def item_similarity_corated(rated: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -74,29 +49,26 @@ def item_similarity_corated(rated: DataFrame, block_rows: int = DEFAULT_BLOCK_RO
     return mirror(sums.select("src_id", "dst_id", sim.alias("sim"), "support"))
 
 
-def _full_norm_cosine(pairs: DataFrame, rated: DataFrame, norm_key: str) -> DataFrame:
-    """Cosine of zero-filled vectors: dot over shared coordinates, norms over all of them."""
-    dots = (pairs.groupBy("src_id", "dst_id")
-            .agg(F.sum(F.col("src_rating") * F.col("dst_rating")).alias("dot"),
-                 F.count(F.lit(1)).alias("support")))
-    norms = _lookup(rated.groupBy(norm_key)
-                    .agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm")))
-    src_norm = norms.select(F.col(norm_key).alias("src_id"), F.col("norm").alias("src_norm"))
-    dst_norm = norms.select(F.col(norm_key).alias("dst_id"), F.col("norm").alias("dst_norm"))
-    sim = _safe_ratio(F.col("dot"), F.col("src_norm") * F.col("dst_norm"))
-    half = (dots.join(src_norm, "src_id").join(dst_norm, "dst_id")
-            .select("src_id", "dst_id", sim.alias("sim"), "support"))
-    return mirror(half)
+def _unit_ratings(rated: DataFrame, key: str) -> DataFrame:
+    """``rated`` with each rating divided by the norm of all ratings of its ``key``; 0.0 where that is 0."""
+    norms = rated.groupBy(key).agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
+    return rated.join(norms, key).select("user_id", "movie_id", _safe_ratio(F.col("rating"), F.col("norm")).alias("rating"))
+
+
+def _summed_products(pairs: DataFrame) -> DataFrame:
+    """Cosine of zero-filled unit vectors: the products over what both have."""
+    return mirror(pairs.groupBy("src_id", "dst_id")
+                  .agg(F.sum(F.col("src_rating") * F.col("dst_rating")).alias("sim"), F.count(F.lit(1)).alias("support")))
 
 
 def user_similarity_cosine(rated: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """User-user cosine of zero-filled rating rows (norms over each user's full history)."""
-    return _full_norm_cosine(user_pairs(rated, block_rows), rated, "user_id")
+    return _summed_products(user_pairs(_unit_ratings(rated, "user_id"), block_rows))
 
 
 def item_similarity_cosine(rated: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Item-item cosine of zero-filled rating columns (norms over each movie's raters)."""
-    return _full_norm_cosine(item_pairs(rated, block_rows), rated, "movie_id")
+    return _summed_products(item_pairs(_unit_ratings(rated, "movie_id"), block_rows))
 
 
 def top_k_neighbors(similarity: DataFrame, k: int) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import new_work_dir
+
 _PREFIX = "v="
 
 
@@ -118,3 +120,14 @@ class AppendLog:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared work folder and read back.
+
+    For small tables that a plan needs several times: they are computed once,
+    and a lost executor loses none of it.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

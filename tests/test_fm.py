@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,25 @@ def test_gradient_descent_lowers_loss(spark):
     assert len(result["w"]) == 3 and len(result["v"]) == 3 and len(result["v"][0]) == 2
 
 
+def test_gradient_descent_equals_numpy(spark):
+    rng = np.random.default_rng(1)
+    x, labels = rng.random((300, 4)), rng.integers(0, 2, 300).astype(float)
+    rows = [(str(i), float(y), f.tolist()) for i, (y, f) in enumerate(zip(labels, x))]
+    examples = spark.createDataFrame([*rows, ("short", 1.0, [1.0]), ("null", 0.0, [None] * 4)], EXAMPLE_DDL).repartition(7)
+    w0, w, v = 0.1, rng.normal(size=4), rng.normal(size=(4, 3))
+    start = spark.createDataFrame([(1, 3, w0, w.tolist(), v.tolist())], MODEL_DDL)
+    y = 2 * labels - 1
+    for _ in range(10):
+        q = x @ v
+        raw = w0 + x @ w + 0.5 * ((q ** 2).sum(1) - (x ** 2 @ v ** 2).sum(1))
+        g = (1 / (1 + np.exp(-y * raw)) - 1) * y
+        step = (np.mean(g), x.T @ g / 300, (x[:, :, None] * q[:, None] - v * x[:, :, None] ** 2).transpose(1, 2, 0) @ g / 300)
+        w0, w, v = w0 - 0.1 * step[0], w - 0.1 * step[1], v - 0.1 * step[2]
+    found = fm.fm_gradient_descent(examples, start, steps=10, learning_rate=0.1).first()
+    assert found["w0"] == pytest.approx(w0, abs=1e-12)
+    assert np.abs(np.array(found["w"]) - w).max() < 1e-12 and np.abs(np.array(found["v"]) - v).max() < 1e-12
+
+
 def test_fit_learns_xor_and_agrees_with_mllib_scoring(spark):
     xor = spark.createDataFrame(
         [("x00", 0.0, [0.0, 0.0]), ("x01", 1.0, [0.0, 1.0]),

@@ -1,14 +1,17 @@
 """Skew-safe pair enumeration and deterministic splits."""
 
 import itertools
+import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelrank.operators.heavy_histories import nearest_by_cooccurrence
 from reelrank.operators.pairs import within_group_pairs
 from reelrank.operators.splits import fold_split, holdout_split, linear_split
-from reelrank.operators.similarity import item_similarity_iuf
+from reelrank.operators.similarity import item_similarity_iuf, top_k_neighbors
 from tests.conftest import rows
 from tests.fixtures import pairs_df, ratings_df
 
@@ -82,12 +85,15 @@ def test_linear_split_matches_exact_integers(spark):
         assert side == ("test" if (7919 * u + 104729 * m + 1) % 5 == 0 else "train")
 
 
-def test_similarity_is_the_same_without_the_lookup_broadcast(spark, monkeypatch):
-    from reelrank.operators import similarity
-
-    df = ratings_df(spark)
-    broadcast = rows(similarity.item_similarity_iuf(df), "src_id", "dst_id", "sim")
-    monkeypatch.setattr(similarity, "MAX_LOOKUP_BROADCAST_BYTES", 0)
-    shuffled = rows(similarity.item_similarity_iuf(df), "src_id", "dst_id", "sim")
-    assert [r[:2] for r in shuffled] == [r[:2] for r in broadcast]
-    assert all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(shuffled, broadcast))
+@pytest.mark.parametrize("bitset_users", [0, 1, 3])
+def test_nearest_movies_without_pairs_of_the_largest_histories(spark, bitset_users):
+    # One dominant account, two large ones and many small ones; some movies are only in the large ones.
+    rng = random.Random(bitset_users)
+    data = {(1, m) for m in range(200)} | {(2, m) for m in range(100, 260)} | {(3, m) for m in range(0, 260, 3)}
+    data |= {(u, int(250 * rng.random() ** 2)) for u in range(4, 40) for _ in range(8)}
+    df = pairs_df(spark, sorted(data) + [(1, 5), (1, 5)])
+    expected = rows(top_k_neighbors(item_similarity_iuf(df), 5), "src_id", "rank", "dst_id", "sim")
+    found = rows(nearest_by_cooccurrence(df, 5, bitset_users), "src_id", "rank", "dst_id", "sim")
+    assert [r[:3] for r in found] == [r[:3] for r in expected]
+    assert all(abs(a[3] - b[3]) < 1e-12 for a, b in zip(found, expected))
+    assert nearest_by_cooccurrence(df.where("false"), 5, bitset_users).count() == 0
