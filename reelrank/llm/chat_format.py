@@ -90,7 +90,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.col("turn"), part["kind"].alias("kind"), part["uri"].alias("uri"), _tokens(part).alias("tokens")))
     if "parts" not in turns.columns:
         attached = F.array().cast("array<struct<turn: long, kind: string, uri: string, tokens: long>>")
+    # Shuffled before the text is written, or the shuffle would carry it twice.
     placed = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), content.alias("parts"))
+              .repartition("conv_id")
               .withColumns({"first": first, "written": written, "last": last, "attached": attached})
               .withColumn("size", F.octet_length("first") + F.octet_length("written") + F.octet_length("last"))
               .withColumns({"place": F.row_number().over(order), "end": F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))}))
@@ -133,13 +135,13 @@ def texts_of(parts: Column) -> Column:
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
-    """``conv_id, turns, learned`` from ``conv_id, formatted, loss_spans``.
+    """The table ``formatted`` with ``turns`` and ``learned``, read from the columns ``formatted`` and ``loss_spans``.
 
     ``turns`` are role and parts of every turn, ``learned`` the parts in each loss span.
     """
     # Two uses keep the bytes a column of their own; a lambda would otherwise make them anew for each span.
     spans = F.transform("loss_spans", lambda span: _parts(
         F.substring("bytes", (span["start"] + 1).cast("int"), span["length"].cast("int")).cast("string")))
-    return (formatted.select("conv_id", "formatted", "loss_spans", F.col("formatted").cast("binary").alias("bytes"))
-            .select("conv_id", F.transform(F.regexp_extract_all("formatted", F.lit(_TURN), F.lit(0)), _read_turn).alias("turns"),
+    return (formatted.select("*", F.col("formatted").cast("binary").alias("bytes"))
+            .select(*formatted.columns, F.transform(F.regexp_extract_all("formatted", F.lit(_TURN), F.lit(0)), _read_turn).alias("turns"),
                     F.when(F.octet_length("bytes") >= 0, spans).alias("learned")))
