@@ -9,6 +9,7 @@ returns its result.  Parameters are the documented defaults of each job.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ from reelrank.operators.interactions import (
     user_histories,
     user_pairs,
 )
+from reelrank.operators.popularity_periods import add_daily_sketches, popularity_between
 from reelrank.operators.recommend import (
     attach_titles,
     exclude_seen,
@@ -79,11 +81,14 @@ from reelrank.sources.lines import (
     parse_title_lines,
 )
 from reelrank.sources.tables import read_table
-from reelrank.storage import TableStore
+from reelrank.storage import AppendLog, TableStore
 
 # Split point between the stored history and the update batch of the
 # incremental and refresh jobs.
 UPDATE_CUTOFF = datetime.datetime(2024, 7, 1, tzinfo=datetime.timezone.utc)
+# Periods that the popularity report covers, first and last day included.
+POPULARITY_PERIODS = [(datetime.date(2018, 1, 1), datetime.date(2024, 12, 31)), (datetime.date(2024, 1, 1), datetime.date(2024, 12, 31)),
+                      (datetime.date(2023, 11, 20), datetime.date(2024, 2, 10))]
 # Setting that caps the movies per user in the capped co-occurrence job; without it all count.
 HISTORY_CAP_SETTING = "spark.reelrank.historyCap"
 # Estimated cosine a sampled item neighbour must reach to be kept.
@@ -207,6 +212,15 @@ def approx_item_popularity_job(spark: SparkSession, tables_dir: str) -> DataFram
     return approx_item_popularity(_ratings(spark, tables_dir))
 
 
+def item_popularity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audiences of three periods from daily sketches, which two loads of ratings have added."""
+    ratings = _ratings(spark, tables_dir)
+    log = AppendLog(spark, new_work_dir(spark, "popularity_periods"))
+    add_daily_sketches(log, 0, ratings.where(F.col("ingested_at") < F.lit(UPDATE_CUTOFF)))
+    add_daily_sketches(log, 1, ratings.where(F.col("ingested_at") >= F.lit(UPDATE_CUTOFF)))
+    return reduce(DataFrame.unionByName, (popularity_between(spark, log, *period) for period in POPULARITY_PERIODS))
+
+
 def filter_min_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_min_history(rating_matrix(_ratings(spark, tables_dir)), 2)
 

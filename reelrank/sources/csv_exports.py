@@ -23,19 +23,20 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(latest, ["file", "landed_at"], "left_semi")
 
 
-def parse_rating_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_rating_exports(lines: DataFrame, every_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split the lines of ``-ratings-`` files into (ratings, lines that do not parse).
 
     A rating line has exactly the fields user, movie, rating and epoch
     seconds, each trimmed of spaces, tabs and carriage returns; quotes have no
     meaning.  Off-scale ratings are kept.  Headers are in neither result.
+    With ``every_file`` the names of files don't matter.
     """
     fields = F.transform(F.split("line", ",", -1), lambda f: F.trim(f, F.lit(" \t\r")))
 
     def number(i: int, pattern: str, kind: str) -> Column:
         return F.when(F.get("_fields", i).rlike(pattern), F.get("_fields", i).try_cast(kind))
 
-    parsed = (lines.where(F.col("file").contains("-ratings-") & (F.col("line_no") > 1))
+    parsed = (lines.where((F.lit(every_file) | F.col("file").contains("-ratings-")) & (F.col("line_no") > 1))
               .withColumn("_fields", fields)
               .select("file", "landed_at", "line_no", "line", F.size("_fields").alias("_n"),
                       number(0, INTEGER, "bigint").alias("user_id"), number(1, INTEGER, "bigint").alias("movie_id"),

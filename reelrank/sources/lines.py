@@ -49,9 +49,9 @@ def _integer_field(field: Column) -> Column:
     return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast("bigint"))
 
 
-def _interaction_fields(lines: DataFrame) -> DataFrame:
+def _interaction_fields(lines: DataFrame, every_file: bool = False) -> DataFrame:
     fields = F.split(F.col("line"), "\t", -1)
-    return (lines.where(F.col("file").endswith(".data"))
+    return (lines.where(F.lit(True) if every_file else F.col("file").endswith(".data"))
             .withColumn("_n_fields", F.size(fields))
             .withColumn("user_id", _integer_field(F.element_at(fields, 1)))
             .withColumn("movie_id", F.when(F.col("_n_fields") >= 2,
@@ -62,15 +62,15 @@ def _interaction_ok() -> Column:
     return (F.col("_n_fields") >= 2) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
 
 
-def parse_interaction_lines(lines: DataFrame, keep_position: bool = False) -> DataFrame:
+def parse_interaction_lines(lines: DataFrame, keep_position: bool = False, every_file: bool = False) -> DataFrame:
     """Tab-separated ``user item [rating [time]]`` lines of ``.data`` files as id pairs.
 
     Field 1 is the user and field 2 the movie; later fields are ignored.  A
     line with fewer than two fields, or whose first two fields (trimmed of
     spaces, tabs and carriage returns) are not 64-bit integers, is dropped.
-    Repeated lines are kept.
+    Repeated lines are kept.  With ``every_file`` the names of files don't matter.
     """
-    parsed = _interaction_fields(lines).where(_interaction_ok())
+    parsed = _interaction_fields(lines, every_file).where(_interaction_ok())
     columns = (["file", "line_no"] if keep_position else []) + ["user_id", "movie_id"]
     return parsed.select(*columns)
 
