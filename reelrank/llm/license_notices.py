@@ -7,9 +7,11 @@ by single MinHash values: two windows share one with a probability equal to
 their similarity, and the worst case, a notice of five words in a window of
 eight, has 4/7; all 14 values then miss it once in 140,000.  What the lookup
 retrieves is verified by the share of the notice's word pairs that stand in the
-retrieved windows and their surroundings.  Notices of neighbouring licences differ
-in a word or two, so the pairs with a version or a term such as NonCommercial
-must all be there.
+retrieved windows and their surroundings, in the notice's order: at nearly the
+same distance from their places in the notice.  So two notices side by side can't
+pass for a third made of their words.  Notices of neighbouring licences differ in
+a word or two, so the pairs with a version or a term such as NonCommercial must
+all be there.
 """
 
 from __future__ import annotations
@@ -65,6 +67,8 @@ TELLING_BEFORE = r"^(?:apache|mit|isc|mozilla|eclipse|boost|cc0)$"
 WINDOW_PAIRS, STEP = 7, 4
 #: Word pairs that a text window brings along on each side, for the verification.
 MARGIN = 8
+#: Words that a text may add to a notice or leave out.
+DRIFT = 2
 VALUES = 14
 MIN_CONTAINMENT = 0.75
 #: The notices' values are part of the plan and their table is broadcast; this bounds both.
@@ -106,10 +110,27 @@ def notice_table(spark, notices: dict[str, list[str]]) -> DataFrame:
     rows = [(i, license, text) for i, (license, text) in enumerate(listed)]
     tells = lambda pair, i: F.get("plain", i).rlike(TELLING_BEFORE) | F.get("plain", i + 1).rlike(TELLING_AFTER)
     return (_with_pairs(spark.createDataFrame(rows, "notice int, license string, text string"), "notice", "license")
-            .select("notice", "license", F.array_distinct("pairs").alias("pairs"),
+            .select("notice", "license", "pairs",
                     F.array_distinct(F.filter("pairs", tells)).alias("telling")))
 
 
+def _windows(docs: DataFrame, known_pairs: list[int]) -> DataFrame:
+    """``doc_id, at, window, start, around``: the windows of each text that hold a word pair of some notice.
+
+    The minimum of a window is one of its pairs, so others can't share a value with a notice.
+    """
+    places = F.filter(F.transform("pairs", lambda pair, i: F.when(pair.isin(known_pairs), i)), lambda i: i.isNotNull())
+    covering = lambda i: F.filter(F.array(i - i % STEP, i - i % STEP - STEP), lambda at: (at >= 0) & (i - at < WINDOW_PAIRS))
+    start = lambda at: F.greatest(at - MARGIN, F.lit(0))
+    # A filter on these arrays, such as explode() adds, would move down to the texts and compute them word by word.
+    return (_with_pairs(docs, "doc_id").select("doc_id", "pairs", places.alias("places"))
+            .select("doc_id", F.explode_outer(F.transform(
+                F.array_distinct(F.flatten(F.transform("places", covering))),
+                lambda at: F.struct(at.alias("at"), F.slice("pairs", at + 1, WINDOW_PAIRS).alias("window"), start(at).alias("start"),
+                                    F.slice("pairs", start(at) + 1, at - start(at) + WINDOW_PAIRS + MARGIN).alias("around")))).alias("w"))
+            .where("w is not null").select("doc_id", "w.*"))
+
+
 def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """``doc_id, license, containment, at`` of the licences that each document states.
 
@@ -125,23 +146,21 @@ def find_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None) -
     values = {i: [] for i in range(VALUES)}
     for row in entries.select("permutation", "value").distinct().collect():
         values[row["permutation"]].append(row["value"])
-    of_notice = reduce(or_, (value.isin(values[i]) for i, value in enumerate(_min_hashes("w.window"))))
-    # explode() would filter on the exploded arrays first, and compute them in that filter word by word.
-    windows = (_with_pairs(docs, "doc_id")
-               .select("doc_id", F.explode_outer(F.transform(
-                   F.sequence(F.lit(0), F.greatest(F.size("pairs") - 1, F.lit(0)), F.lit(STEP)),
-                   lambda i: F.struct(i.alias("at"), F.slice("pairs", i + 1, WINDOW_PAIRS).alias("window"),
-                                      F.slice("pairs", F.greatest(i + 1 - MARGIN, F.lit(1)),
-                                              WINDOW_PAIRS + 2 * MARGIN).alias("around")))).alias("w"))
-               .where(of_notice)
-               .select("doc_id", "w.at", "w.around", F.explode(F.array(*_min_hashes("w.window"))).alias("value")))
-    retrieved = windows.join(F.broadcast(entries), "value").select("doc_id", "at", "around", "notice").distinct()
-    sized = known.select("notice", "license", F.size("pairs").alias("n_pairs"), "telling", F.explode("pairs").alias("pair"))
-    sized = sized.select("notice", "license", "n_pairs", F.size("telling").alias("n_telling"), "pair",
-                         F.array_contains("telling", F.col("pair")).alias("tells"))
-    verified = (retrieved.select("doc_id", "at", "notice", F.explode("around").alias("pair"))
-                .join(F.broadcast(sized), ["notice", "pair"])
-                .groupBy("doc_id", "license", "notice", "n_pairs", "n_telling")
+    of_notice = reduce(or_, (value.isin(values[i]) for i, value in enumerate(_min_hashes("window"))))
+    placed = known.select("notice", "license", F.size(F.array_distinct("pairs")).alias("n_pairs"), F.size("telling").alias("n_telling"),
+                          "telling", F.posexplode("pairs").alias("place", "pair"))
+    placed = placed.withColumn("tells", F.array_contains("telling", F.col("pair"))).drop("telling")
+    known_pairs = [row["pair"] for row in placed.select("pair").distinct().collect()]
+    windows = (_windows(docs, known_pairs).where(of_notice)
+               .select("doc_id", "at", "start", "around", F.explode(F.array(*_min_hashes("window"))).alias("value")))
+    retrieved = windows.join(F.broadcast(entries), "value").select("doc_id", "at", "start", "around", "notice").distinct()
+    # Places that drift by no more than DRIFT fall into one of two overlapping ranges.
+    shift = F.col("start") + F.col("i") - F.col("place")
+    ranges = F.explode(F.array(*[F.floor((shift + half) / (2 * DRIFT)) * 2 + int(half > 0) for half in (0, DRIFT)]))
+    verified = (retrieved.select("doc_id", "at", "start", "notice", F.posexplode("around").alias("i", "pair"))
+                .join(F.broadcast(placed), ["notice", "pair"])
+                .select("doc_id", "license", "notice", "n_pairs", "n_telling", "pair", "tells", "at", ranges.alias("range"))
+                .groupBy("doc_id", "license", "notice", "n_pairs", "n_telling", "range")
                 .agg(F.size(F.collect_set("pair")).alias("found"),
                      F.size(F.collect_set(F.when(F.col("tells"), F.col("pair")))).alias("found_telling"),
                      F.min("at").cast("long").alias("at"))

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reelrank.llm.compression_quality import fit_quality, score_quality
-from reelrank.llm.license_notices import find_notices
+from reelrank.llm.license_notices import NOTICES, find_notices
 from reelrank.llm.pieces import PieceCodec, PrefixSegmenter, encode_documents
 from reelrank.llm.token_records import read_index, read_record, write_records
 from reelrank.llm.toxic_passages import fit_toxicity, maximal_segments, score_toxicity
@@ -157,6 +157,20 @@ def test_neighbouring_licenses_are_told_apart(spark):
     assert found == {(i, name) for i, (_, names) in enumerate(stated) for name in names}
 
 
+def test_two_licenses_do_not_make_a_third(spark):
+    """Every pair of known notices, side by side and apart, states just these two."""
+    filler = " ".join(f"filler{i}" for i in range(30))
+    listed = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    rows, stated = [], {}
+    for i, ((a, first), (b, second)) in enumerate(itertools.permutations(listed, 2)):
+        rows.append((i, f"{first}. {filler if i % 2 else ''} {second}. {filler}"))
+        stated[i] = {a, b}
+    found = {}
+    for row in find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(row["doc_id"], set()).add(row["license"])
+    assert {i: names ^ found.get(i, set()) for i, names in stated.items() if names != found.get(i)} == {}
+
+
 def test_search_is_exact_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = [(int(i), rng.normal(0, 0.2, 6).round(1).tolist()) for i in range(300)] + [(i, [0.5] * 6) for i in range(300, 340)]
