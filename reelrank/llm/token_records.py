@@ -172,7 +172,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """
     records = written(spark.read.format("binaryFile").load(folder).select("path", "content").mapInPandas(
         _index, "path string, doc_id long, offset long, n_bytes long, before long, n_tokens long, ids_crc32 long"), "record-index")
-    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    # By number, as part-100000 comes before part-99999 as text.
+    number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
+    earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     files = (records.groupBy("path").agg(F.sum("n_tokens").alias("total"))
              .select("path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("file_start")))
     return (records.join(files, "path")

@@ -62,6 +62,16 @@ def test_records_round_trip(spark, odd_documents, tmp_path):
         read_record(io.BytesIO(bytes(damaged)), last["offset"])
 
 
+def test_record_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    (tmp_path / "records").mkdir()
+    for i, number in enumerate(("99998", "99999", "100000")):
+        write_records(spark.createDataFrame([(i, "one two three")], "doc_id long, text string"), str(tmp_path / number), BYTES)
+        content = b"".join(path.read_bytes() for path in (tmp_path / number).glob("part-*"))
+        (tmp_path / "records" / f"part-{number}-x.txt").write_bytes(content)
+    index = read_index(spark, str(tmp_path / "records")).orderBy("doc_id").collect()
+    assert [r["start"] for r in index] == [i * index[0]["n_tokens"] for i in range(3)]
+
+
 def test_segments_are_maximal():
     rng = random.Random(4)
     for _ in range(500):
