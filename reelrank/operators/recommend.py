@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import SCORE_DECIMALS, rank_top
+from reelrank.operators.blocked_neighbors import nearest_members
 from reelrank.operators.cleaning import interactions, rating_matrix
-from reelrank.operators.heavy_histories import nearest_by_cooccurrence
-from reelrank.operators.interactions import filter_min_history
+from reelrank.operators.interactions import filter_min_history, item_popularity
+from reelrank.operators.pairs import group_sizes
 from reelrank.operators.scoring import score_item_implicit, score_item_weighted, score_user_based
-from reelrank.operators.similarity import (
-    item_similarity_corated,
-    top_k_neighbors,
-    user_similarity_cosine,
-)
+from reelrank.operators.similarity import unit_ratings
 
 REC_COLUMNS = ["user_id", "movie_id", "score", "rank"]
 
@@ -31,20 +28,23 @@ def top_n_items(scores: DataFrame, n: int) -> DataFrame:
 
 def item_neighbors_iuf(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` implicit co-occurrence neighbours of every movie."""
-    return nearest_by_cooccurrence(ratings, k).select("src_id", "dst_id", "sim", "rank")
+    held = interactions(ratings)
+    scaled = held.join(group_sizes(held, "user_id"), "user_id").join(item_popularity(held), "movie_id")
+    # The product of two such values is the user's weight over the root of both popularities.
+    value = F.lit(1.0) / F.sqrt(F.log1p(F.col("group_size").cast("double")) * F.col("n_users"))
+    return nearest_members(scaled, "movie_id", "user_id", value, k).select("src_id", "dst_id", "sim", "rank")
 
 
 def item_neighbors_corated(ratings: DataFrame, k: int = 3, min_items: int = 2) -> DataFrame:
     """Top-``k`` co-rated cosine neighbours, from users with at least ``min_items`` movies."""
     history = filter_min_history(rating_matrix(ratings), min_items)
-    return top_k_neighbors(item_similarity_corated(history), k).select(
-        "src_id", "dst_id", "sim", "support", "rank")
+    return nearest_members(history, "movie_id", "user_id", F.col("rating"), k, corated=True)
 
 
 def user_neighbors_cosine(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` zero-filled cosine neighbours of every user."""
-    return top_k_neighbors(user_similarity_cosine(rating_matrix(ratings)), k).select(
-        "src_id", "dst_id", "sim", "rank")
+    rated = unit_ratings(rating_matrix(ratings), "user_id")
+    return nearest_members(rated, "user_id", "movie_id", F.col("rating"), k).select("src_id", "dst_id", "sim", "rank")
 
 
 def recommend_item_implicit(ratings: DataFrame, k: int = 10, n: int = 10,

@@ -49,7 +49,7 @@ def item_similarity_corated(rated: DataFrame, block_rows: int = DEFAULT_BLOCK_RO
     return mirror(sums.select("src_id", "dst_id", sim.alias("sim"), "support"))
 
 
-def _unit_ratings(rated: DataFrame, key: str) -> DataFrame:
+def unit_ratings(rated: DataFrame, key: str) -> DataFrame:
     """``rated`` with each rating divided by the norm of all ratings of its ``key``; 0.0 where that is 0."""
     norms = rated.groupBy(key).agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
     return rated.join(norms, key).select("user_id", "movie_id", _safe_ratio(F.col("rating"), F.col("norm")).alias("rating"))
@@ -63,12 +63,12 @@ def _summed_products(pairs: DataFrame) -> DataFrame:
 
 def user_similarity_cosine(rated: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """User-user cosine of zero-filled rating rows (norms over each user's full history)."""
-    return _summed_products(user_pairs(_unit_ratings(rated, "user_id"), block_rows))
+    return _summed_products(user_pairs(unit_ratings(rated, "user_id"), block_rows))
 
 
 def item_similarity_cosine(rated: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Item-item cosine of zero-filled rating columns (norms over each movie's raters)."""
-    return _summed_products(item_pairs(_unit_ratings(rated, "movie_id"), block_rows))
+    return _summed_products(item_pairs(unit_ratings(rated, "movie_id"), block_rows))
 
 
 def top_k_neighbors(similarity: DataFrame, k: int) -> DataFrame:

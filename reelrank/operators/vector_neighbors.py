@@ -92,7 +92,7 @@ def block_top_k_kernel(k: int):
     return kernel
 
 
-def _block_count(n_rows: int, block_rows: int, parallelism: int) -> int:
+def block_count(n_rows: int, block_rows: int, parallelism: int) -> int:
     """Blocks of at most ``block_rows`` vectors, and enough of them to keep every core busy.
 
     ``B`` blocks make ``B(B+1)/2`` block pairs, the units of work; a small
@@ -108,7 +108,7 @@ def movie_vector_neighbors(vectors: DataFrame, k: int = 10,
                            block_rows: int = DEFAULT_VECTOR_BLOCK_ROWS) -> DataFrame:
     """The ``k`` most similar other movies of every movie with a vector, ranked from 1."""
     present = vectors.where(F.col("embedding").isNotNull()).select("movie_id", "embedding")
-    n_blocks = _block_count(present.count(), block_rows,
+    n_blocks = block_count(present.count(), block_rows,
                             present.sparkSession.sparkContext.defaultParallelism)
     blocks = (present
               .withColumn("_block", F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)).cast("int"))

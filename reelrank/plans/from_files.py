@@ -16,8 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.heavy_histories import nearest_by_cooccurrence
-from reelrank.operators.recommend import exclude_seen, top_n_items
+from reelrank.operators.recommend import exclude_seen, item_neighbors_iuf, top_n_items
 from reelrank.operators.scoring import score_item_implicit
 from reelrank.session import build_session
 from reelrank.sources.csv_exports import parse_rating_exports
@@ -30,8 +29,7 @@ def train_from_files(spark: SparkSession, interaction_files: str, model_dir: str
     """Save the nearest ``neighbors`` of every movie in tab-separated files; lines that don't parse are skipped."""
     lines = spark.read.text(interaction_files).select(F.lit("").alias("file"), F.col("value").alias("line"))
     pairs = parse_interaction_lines(lines, every_file=True)
-    nearest = nearest_by_cooccurrence(pairs, neighbors).select("src_id", "dst_id", "sim", "rank")
-    nearest.write.parquet(f"{model_dir}/neighbors")
+    item_neighbors_iuf(pairs, neighbors).write.parquet(f"{model_dir}/neighbors")
 
 
 def score_from_files(spark: SparkSession, rating_files: str, model_dir: str, output_dir: str, length: int = 10) -> None:
