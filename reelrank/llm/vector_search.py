@@ -1,12 +1,13 @@
 """Exact nearest vectors by inner product, through approximation files.
 
-Vectors are packed into blocks.  Beside its exact vectors, a block holds an
-approximation that names the cell of every component.  For a query, the cells
-give a lower and an upper bound on each score.  Vectors whose upper bound lies
-below the k-th lower bound are ruled out by the scan; the exact vectors of the
-others are read in the order of their bounds, until the k-th score found is
-above all bounds that are left.  Each block returns its k best, and the best
-of these are the answer.
+The approximation is a table of its own: one byte for every component, naming
+the cell that holds it.  The scan reads only this table.  For a query, the
+cells give an upper and a lower bound on each score, and vectors whose upper
+bound lies below the k-th lower bound of their block are ruled out.
+
+Exact vectors are then read in the order of their bounds.  The k best-bounded
+ones of each query come first; their k-th score tells which of the others can
+still be among the k best, and only these are read as well.
 """
 
 from __future__ import annotations
@@ -15,87 +16,112 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.llm.common import written
+
 #: Components are scaled by this and rounded down before scores are taken.
 SCALE = 64
-#: Cells that the range of a component is cut into, in each block.
-CELLS = 16
-BLOCK_VECTORS, BLOCK_QUERIES = 8192, 512
-#: Exact vectors read at a time, in the order of their bounds.
-READ_AT_ONCE = 64
-_BLOCK = "ids binary, vectors binary, width int"
-
+#: Cells that the range of a component is cut into, in each block; at most 256.
+CELLS = 64
+BLOCK_VECTORS, BLOCK_QUERIES = 32768, 256
 
-def _pack(size: int):
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, vectors = [], []
 
-        def block() -> pd.DataFrame:
-            width = max(map(len, vectors))
-            matrix = np.zeros((len(vectors), width), np.int64)
-            for row, vector in enumerate(vectors):
+def _exact(width: int):
+    """Scaled and rounded vectors as 64-bit integers, filled up with zeros."""
+    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            matrix = np.zeros((len(batch), width), np.int64)
+            for row, vector in enumerate(batch["embedding"]):
                 matrix[row, :len(vector)] = np.floor(np.asarray(vector, np.float64) * SCALE)
-            return pd.DataFrame({"ids": [np.array(ids, np.int64).tobytes()], "vectors": [matrix.tobytes()], "width": [width]})
+            yield pd.DataFrame({"row": batch["row"], "vec_id": batch["vec_id"], "exact": [row.tobytes() for row in matrix]})
+    return exact
+
+
+def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), np.int64).reshape(-1, width)
+
+
+def to_cells(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cell of every component, and the lowest value and the cell size of every dimension."""
+    lowest = vectors.min(axis=0)
+    step = -(-(np.ptp(vectors, axis=0) + 1) // CELLS)
+    return ((vectors - lowest) // step).astype(np.uint8), lowest, step
+
+
+def scan_cells(cells: np.ndarray, lowest: np.ndarray, step: np.ndarray, queries: np.ndarray,
+               own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, vector and upper bound of the pairs that can be among a query's ``k`` best of the block.
 
+    ``own`` marks the pairs that are no candidates.
+    """
+    middle = queries @ (lowest + (step - 1) / 2)
+    estimate = queries.astype(float) @ (cells * step.astype(float)).T + middle[:, None]
+    slack = np.abs(queries) @ ((step - 1) / 2)
+    slack += 1e-9 * (np.abs(estimate).max(axis=1, initial=0) + slack) + 1e-6
+    estimate[own] = -np.inf
+    at = max(len(cells) - k, 0)
+    least = np.partition(estimate, at, axis=1)[:, at] - 2 * slack
+    query, vector = np.nonzero((estimate >= least[:, None]) & (estimate > -np.inf))
+    return query, vector, estimate[query, vector] + slack[query]
+
+
+def _packed(size: int, width: int, approximate: bool):
+    """Blocks of up to ``size`` vectors: their cells, or for queries the exact values."""
+    def block(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = to_cells(_matrix(rows["exact"], width)) if approximate else [_matrix(rows["exact"], width)]
+        return pd.DataFrame({"rows": [rows["row"].to_numpy().tobytes()], "ids": [rows["vec_id"].to_numpy().tobytes()],
+                             "parts": [[part.tobytes() for part in parts]]})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n = [], 0
         for batch in batches:
-            for i, vector in zip(batch["vec_id"], batch["embedding"]):
-                ids.append(i)
-                vectors.append(vector)
-                if len(ids) == size:
-                    yield block()
-                    ids, vectors = [], []
-        if ids:
-            yield block()
+            held.append(batch)
+            n += len(batch)
+            while n >= size:
+                rows = pd.concat(held)
+                yield block(rows[:size])
+                held, n = [rows[size:]], n - size
+        if n:
+            yield block(pd.concat(held))
     return pack
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
-    """``query_id, vec_id, score`` of the ``k`` best vectors of a block for every query.
+def _scan(width: int, k: int):
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = lambda data: np.frombuffer(data, np.int64)
+        for batch in batches:
+            for block in batch.itertuples():
+                cells = np.frombuffer(block.parts[0], np.uint8).reshape(-1, width)
+                queries = numbers(block.query_parts[0]).reshape(-1, width)
+                own = numbers(block.query_ids)[:, None] == numbers(block.ids)
+                query, vector, upper = scan_cells(cells, *map(numbers, block.parts[1:]), queries, own, k)
+                yield pd.DataFrame({"query": numbers(block.query_rows)[query], "row": numbers(block.rows)[vector], "upper": upper})
+    return scan
 
-    Equal scores go to the smaller id, and a query is not its own neighbour.
-    """
-    lowest, span = vectors.min(axis=0), np.ptp(vectors, axis=0) + 1
-    cells = (vectors - lowest) * CELLS // span
-    floor = lowest + -(-cells * span // CELLS)
-    radius = ((lowest + -(-(cells + 1) * span // CELLS)) - 1 - floor) / 2
-    centre = floor + radius
-    estimate, slack = queries @ centre.T, np.abs(queries) @ radius.T
-    slack += 1e-9 * (np.abs(estimate) + slack) + 1e-6
-    own = query_ids[:, None] == ids
-    upper = np.where(own, -np.inf, estimate + slack)
-    lower = np.where(own, -np.inf, estimate - slack)
-    at = max(len(ids) - k, 0)
-    thresholds = np.partition(lower, at, axis=1)[:, at]
-    for query, query_id, bounds, threshold in zip(queries, query_ids, upper, thresholds):
-        left = np.flatnonzero((bounds >= threshold) & (bounds > -np.inf))
-        left = left[np.argsort(-bounds[left], kind="stable")]
-        scores, done = np.empty(len(left), np.int64), 0
-        while done < len(left):
-            if done >= k and np.partition(scores[:done], done - k)[done - k] > bounds[left[done]]:
-                break
-            some = left[done:done + max(READ_AT_ONCE, done)]
-            scores[done:done + len(some)] = vectors[some] @ query
-            done += len(some)
-        best = np.lexsort((ids[left[:done]], -scores[:done]))[:k]
-        for i in best:
-            yield query_id, ids[left[i]], scores[i]
-
-
-def _search(k: int):
-    def matrix(data: bytes, width: int) -> np.ndarray:
-        return np.frombuffer(data, np.int64).reshape(-1, width) if width else np.zeros((0, 0), np.int64)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _scores(width: int):
+    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                vectors, queries = matrix(row.vectors, row.width), matrix(row.queries, row.query_width)
-                width = min(row.width, row.query_width)  # missing components are zeros
-                found = search_block(np.frombuffer(row.ids, np.int64), vectors[:, :width],
-                                     np.frombuffer(row.query_ids, np.int64), queries[:, :width], k)
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-    return search
+            score = np.einsum("ij,ij->i", _matrix(batch["exact"], width), _matrix(batch["asked"], width))
+            yield batch[["query", "query_id", "vec_id"]].assign(score=score)
+    return scores
+
+
+def _place(score: str, tie: str) -> Column:
+    """The place of a row among those of its query, the highest score first."""
+    return F.row_number().over(Window.partitionBy("query").orderBy(F.desc(score), tie))
+
+
+def candidates(exact: DataFrame, asked: DataFrame, width: int, k: int) -> DataFrame:
+    """``query, row, upper, place``: what the scan of the cells leaves, by falling bound."""
+    packed = "rows binary, ids binary, parts array<binary>"
+    cells = written(exact.mapInPandas(_packed(BLOCK_VECTORS, width, True), packed), "vector-cells")
+    queries = (asked.mapInPandas(_packed(BLOCK_QUERIES, width, False), packed)
+               .select(*[F.col(c).alias(f"query_{c}") for c in ("rows", "ids", "parts")]))
+    found = cells.crossJoin(queries).mapInPandas(_scan(width, k), "query long, row long, upper double")
+    return found.withColumn("place", _place("upper", "row"))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -105,13 +131,25 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     product of the scaled and rounded components.  Vectors that are null,
     empty, or hold a null or non-finite component take no part, nor do rows
     without an id; a shorter vector counts as filled up with zeros.  Vectors
-    that bear the query's id are not its neighbours.
+    that bear the query's id are not its neighbours.  Rows that repeat an id
+    are vectors, or queries, of their own.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = lambda df: df.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~bad).select("vec_id", "embedding")
-    blocks = usable(vectors).mapInPandas(_pack(BLOCK_VECTORS), _BLOCK)
-    asked = (usable(queries).mapInPandas(_pack(BLOCK_QUERIES), _BLOCK)
-             .select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("width").alias("query_width")))
-    found = blocks.crossJoin(asked).mapInPandas(_search(k), "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    usable = [df.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~bad).select("vec_id", "embedding")
+              for df in (vectors, queries)]
+    width = max(df.agg(F.max(F.size("embedding"))).first()[0] or 1 for df in usable)
+    exact, asked = [written(df.withColumn("row", F.monotonically_increasing_id())
+                            .mapInPandas(_exact(width), "row long, vec_id long, exact binary"), name)
+                    for df, name in zip(usable, ("exact-vectors", "query-vectors"))]
+    bounded = written(candidates(exact, asked, width, k), "vector-bounds")
+    asked = asked.select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"), F.col("exact").alias("asked"))
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        return (pairs.select("query", "row").join(exact, "row").join(asked, "query")
+                .mapInPandas(_scores(width), "query long, query_id long, vec_id long, score long"))
+
+    first = written(scored(bounded.where(F.col("place") <= k)), "first-scores")
+    least = first.groupBy("query").agg(F.min("score").alias("least"))
+    others = bounded.where(F.col("place") > k).join(least, "query").where("upper >= least")
+    return (first.union(scored(others)).withColumn("rank", _place("score", "vec_id")).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))

@@ -17,7 +17,7 @@ from reelrank.llm.license_notices import NOTICES, find_notices
 from reelrank.llm.pieces import PieceCodec, PrefixSegmenter, encode_documents
 from reelrank.llm.token_records import read_index, read_record, write_records
 from reelrank.llm.toxic_passages import fit_toxicity, maximal_segments, score_toxicity
-from reelrank.llm.vector_search import nearest_vectors, search_block
+from reelrank.llm.vector_search import nearest_vectors, scan_cells, to_cells
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -196,5 +196,15 @@ def test_search_is_exact_with_ties_and_odd_vectors(spark):
 
 
 def test_a_small_block_returns_all():
-    found = list(search_block(np.array([1, 2]), np.array([[3], [4]]), np.array([1]), np.array([[3]]), k=20))
-    assert found == [(1, 2, 12)]
+    cells, lowest, step = to_cells(np.array([[3], [4]]))
+    query, vector, upper = scan_cells(cells, lowest, step, np.array([[3]]), np.array([[True, False]]), k=20)
+    assert query.tolist() == [0] and vector.tolist() == [1] and upper[0] >= 12
+
+
+def test_cells_never_rule_out_one_of_the_best():
+    rng = np.random.default_rng(4)
+    vectors, queries, k = rng.integers(-900, 900, (400, 8)), rng.integers(-900, 900, (30, 8)), 7
+    query, vector, upper = scan_cells(*to_cells(vectors), queries, np.zeros((30, 400), bool), k)
+    scores, found = queries @ vectors.T, set(zip(query.tolist(), vector.tolist()))
+    assert (upper >= scores[query, vector]).all() and len(found) < scores.size / 4
+    assert {(q, int(v)) for q in range(30) for v in np.argsort(-scores[q])[:k]} <= found
