@@ -24,6 +24,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 #: Key bins of each source.
 BINS = 1024
+#: Bins are equally likely on average over documents of these qualities, so no quality crowds into a few.
+BIN_QUALITIES = (1.0, 0.5, 0.25, 0.1, 0.05)
 
 
 def size_and_quality(text: Column) -> dict[str, Column]:
@@ -33,6 +35,11 @@ def size_and_quality(text: Column) -> dict[str, Column]:
     return {"size": F.size(found).cast("long"), "quality": F.greatest(distinct, F.lit(0.05))}
 
 
+def key_share(key: Column) -> Column:
+    """The share of documents with lower keys, if all ``BIN_QUALITIES`` are equally frequent."""
+    return sum(1 - F.exp(-key * q) for q in BIN_QUALITIES) / len(BIN_QUALITIES)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
                    max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """``source_key, source_size, target`` from the sizes of the sources.
@@ -78,7 +85,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, max_epochs
                          F.coalesce(F.concat(F.lit("1"), F.col("source")), F.lit("2")).alias("source_key"))
              .withColumns(size_and_quality(F.col("text")))
              .withColumn("key", -F.log(uniform) / F.col("quality"))
-             .withColumn("bin", F.least(F.floor((1 - F.exp(-F.col("key"))) * bins), F.lit(bins - 1)).cast("int"))
+             .withColumn("bin", F.least(F.floor(key_share(F.col("key")) * bins), F.lit(bins - 1)).cast("int"))
              .drop("text"))
     binned = written(keyed.groupBy("source_key", "bin").agg(F.sum("size").alias("bin_size")), "mixing-bins")
     targets = source_targets(binned.groupBy("source_key").agg(F.sum("bin_size").alias("source_size")),

@@ -3,7 +3,7 @@
 Menus, cookie notices and footers are lines that many documents of one host
 share.  Lines are normalised and hashed, the documents of a host that hold a
 line are counted, lines above both limits are removed, and a document that
-loses most of its text with them is rejected.
+loses most of its text with them, or keeps too few words, is rejected.
 
 Copies of one article share all their lines without any of them being
 boilerplate, so documents with the same words count once.  Documents that
@@ -47,7 +47,7 @@ def _repeated_words(triples: str) -> Column:
 
 
 def profile(docs: DataFrame, host: str = "source", carry: list[str] | None = None) -> DataFrame:
-    """Per document the base measures, and the hash and length of its lines with a word."""
+    """Per document the base measures, and the hash, length and words of its lines with a word."""
     text = F.coalesce(F.col("text"), F.lit(""))
     split = (docs.select(carried(docs, carry), F.coalesce(F.col(host), F.lit("")).alias("host"), text.alias("text"), words(text).alias("words"))
              .withColumn("joined", F.array_join("words", ""))
@@ -66,7 +66,8 @@ def profile(docs: DataFrame, host: str = "source", carry: list[str] | None = Non
         (F.length("joined") - F.length(F.regexp_replace("joined", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.transform("lines", lambda x: F.struct(line_hash(x).alias("hash"), F.length(x).alias("chars"))).alias("lines"))
+        F.transform("lines", lambda x: F.struct(
+            line_hash(x).alias("hash"), F.length(x).alias("chars"), F.size(words(x)).alias("words"))).alias("lines"))
 
 
 def frequent_lines(rows: DataFrame, max_documents: int = MAX_DOCUMENTS,
@@ -96,15 +97,17 @@ def judge(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUME
     removed = (rows.select("row", "host", F.explode("lines").alias("line"))
                .select("row", "host", "line.*")
                .join(frequent_lines(rows, max_documents, max_document_share), ["host", "hash"])
-               .groupBy("row").agg(F.sum("chars").alias("removed_chars"), F.collect_set("hash").alias("removed_lines")))
+               .groupBy("row").agg(F.sum("chars").alias("removed_chars"), F.sum("words").alias("removed_words"),
+                                   F.collect_set("hash").alias("removed_lines")))
     chars = F.aggregate("lines", F.lit(0), lambda total, x: total + x["chars"])
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    depleted = F.coalesce(F.col("removed_chars") > max_removed_share * chars, F.lit(False))
+    depleted = F.coalesce((F.col("removed_chars") > max_removed_share * chars)
+                          | (F.col("n_words") - F.col("removed_words") < MIN_WORDS), F.lit(False))
     return (rows.join(removed, "row", "left")
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & ~depleted)
-            .drop("row", "host", "content", "lines", "removed_chars"))
+            .drop("row", "host", "content", "lines", "removed_chars", "removed_words"))
 
 
 def cleaned_documents(docs: DataFrame, **options) -> DataFrame:

@@ -42,8 +42,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents with personal data replaced by surrogates."""
-    return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), secret="demonstration")
+    """The documents with personal data replaced by surrogates, keyed by ``SURROGATE_SECRET`` or a random secret."""
+    return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), surrogates.own_secret())
 
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 The same person, number or address gets the same surrogate in every document,
 in whatever format it is written, and two different ones never share one.
-Surrogates are drawn from a keyed hash of the entity; a draw that another
-entity holds, or that occurs in the corpus itself, is repeated until all are
-distinct.  Without the secret, originals cannot be recovered by hashing guesses.
+Given names are exchanged among the known names of their gender and script, in
+a keyed order.  All other surrogates are drawn from a keyed hash of the entity;
+a draw that another entity holds, or that occurs in the corpus itself, is
+repeated until all are distinct.  Without the secret, originals cannot be
+recovered by hashing guesses.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+import secrets
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +69,8 @@ def _kind(mention: Column) -> Column:
     for group, names in GIVEN_NAMES.items():
         kind = kind.when(mention.isin(names), f"given-{group}")
     named = ~mention.rlike("[0-9]") & mention.rlike(f"^{_surname}$")
-    return (kind.when(named & mention.rlike(r"^\p{IsCyrillic}"), "surname-cyrillic")
+    return (kind.when(named & F.lower(mention).rlike(r"^\p{IsCyrillic}.*(?:[оеё]в|ин|ск)(?:а|ая)$"), "surname-cyrillic-female")
+            .when(named & mention.rlike(r"^\p{IsCyrillic}"), "surname-cyrillic")
             .when(named, "surname-latin").otherwise("key"))
 
 
@@ -128,15 +134,27 @@ def _draw(secret: str) -> Column:
             F.lit("AKIA"), _same_shape(F.substr(entity, F.lit(5)), digest)))
             .when(entity.rlike(HEX_KEY), F.left(digest, F.lit(40)))
             .otherwise(F.concat(_same_shape(entity, digest), extra))))
-    for group, names in GIVEN_NAMES.items():
-        name = F.array_join(picked([n.lower() for n in names], longer), "-")
-        surrogate = surrogate.when(F.col("kind") == f"given-{group}", name)
     for script, syllables in SURNAME_SYLLABLES.items():
         name = F.array_join(picked(syllables, longer + 2), "")
-        surrogate = surrogate.when(F.col("kind") == f"surname-{script}", name)
+        surrogate = (surrogate.when(F.col("kind") == f"surname-{script}", name)
+                     .when(F.col("kind") == f"surname-{script}-female", F.concat(name, F.lit("ова"))))
     return surrogate
 
 
+def exchanged_names(secret: str) -> dict[str, str]:
+    """For every known given name another one of its gender and script, each exactly once, in lower case."""
+    exchanged, keyed = {}, lambda name: hashlib.sha256(f"{secret}|{name}".encode()).digest()
+    for names in GIVEN_NAMES.values():
+        order = sorted({name.lower() for name in names} - exchanged.keys(), key=keyed)
+        exchanged |= zip(order, order[1:] + order[:1])
+    return exchanged
+
+
+def own_secret() -> str:
+    """The secret that ``SURROGATE_SECRET`` names in the environment, or a random one for this run."""
+    return os.environ.get("SURROGATE_SECRET") or secrets.token_hex(32)
+
+
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """``kind, entity, surrogate``: distinct surrogates for distinct ``kind, entity``.
 
@@ -144,7 +162,10 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """
     entities = written(entities.distinct(), "entities")
     taken = entities.select("kind", F.col("entity").alias("surrogate"))
-    waiting, settled = entities.withColumn("attempt", F.lit(0)), None
+    is_given, names = F.col("kind").startswith("given"), exchanged_names(secret)
+    other_name = F.create_map(*[F.lit(name) for pair in names.items() for name in pair])[F.col("entity")]
+    settled = entities.where(is_given).select("kind", "entity", other_name.alias("surrogate"))
+    waiting = entities.where(~is_given).withColumn("attempt", F.lit(0))
     while True:
         drawn = waiting.withColumn("surrogate", _draw(secret))
         first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("holder"))
@@ -152,7 +173,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         result = written(drawn.join(free, ["kind", "surrogate"], "left"), "surrogates")
         held = F.coalesce(F.col("holder") == F.col("entity"), F.lit(False))
         new = result.where(held).select("kind", "entity", "surrogate")
-        settled = new if settled is None else settled.union(new)
+        settled = settled.union(new)
         waiting = result.where(~held).select("kind", "entity", (F.col("attempt") + 1).alias("attempt"))
         if waiting.isEmpty():
             return settled

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from reelrank.llm.mixing import mix, mixed_documents
+from reelrank.llm.given_names import GIVEN_NAMES
+from reelrank.llm.mixing import BIN_QUALITIES, mix, mixed_documents
 from reelrank.llm.near_duplicates import connected_components, near_duplicates, without_near_duplicates, parity_bitmap
 from reelrank.llm.quality_rules import cleaned_documents, judge
 from reelrank.llm.surrogates import replace_personal_data
@@ -135,6 +136,40 @@ def test_keys_in_capitals_are_replaced_alike(spark):
     assert new[2] == new[1].upper()
 
 
+def test_all_known_names_get_distinct_single_names(spark):
+    docs = spark.createDataFrame([(i, f"Then {name} Beispiel left", group) for i, (group, name) in enumerate(
+        (group, name) for group, names in GIVEN_NAMES.items() for name in names)], SCHEMA)
+    old = [r["text"].split()[1] for r in docs.orderBy("doc_id").collect()]
+    new = [r["text"].split()[1] for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    assert len(set(zip(old, new))) == len(set(old)) == len(set(new))
+    known = {name.lower() for name in old}
+    assert all(b.lower() in known and a.lower() != b.lower() for a, b in zip(old, new))
+
+
+def test_russian_surnames_keep_their_gender(spark):
+    # Made-up people.
+    docs = spark.createDataFrame([(1, "Анна Выдумкина и Иван Примеров", "a")], SCHEMA)
+    new = replace_personal_data(docs, "secret").first()["text"].split()
+    assert new[1].endswith("ова") and not new[4].endswith("а")
+
+
+def test_a_document_with_few_words_left_is_rejected(spark):
+    notice = " ".join(f"notice{chr(97 + i)}" for i in range(20))
+    own = lambda i, n: " ".join(f"own{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(n))
+    rows = [(i, f"{own(i, 40 if i < 20 else 60)}\n{notice}", "a") for i in range(40)]
+    kept = {r["doc"]["doc_id"] for r in judge(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == set(range(20, 40))
+
+
+def test_no_bin_of_keys_is_crowded():
+    """Whatever their quality, documents spread over the bins: at most 1% in any of 1,024."""
+    u = np.random.default_rng(2).random(200_000)
+    for quality in (1.0, 0.7, 0.35, 0.15, 0.07, 0.05):
+        key = -np.log(u) / quality
+        share = sum(1 - np.exp(-key * q) for q in BIN_QUALITIES) / len(BIN_QUALITIES)
+        assert np.bincount(np.minimum(share * 1024, 1023).astype(int)).max() < 0.01 * len(u)
+
+
 def test_targets_are_met_and_capped(spark):
     rng = random.Random(1)
     rows = [(i, " ".join("w%d" % rng.randrange(999) for _ in range(rng.randrange(5, 40))), "abcd"[min(i % 9, 3)])
