@@ -16,7 +16,7 @@ from reelrank.llm.mixing import mixed_documents
 from reelrank.llm.near_duplicates import without_near_duplicates
 from reelrank.llm.pieces import encode_documents
 from reelrank.llm.quality_rules import cleaned_documents
-from reelrank.llm.surrogates import replace_personal_data
+from reelrank.llm.surrogates import own_secret, replace_personal_data
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with surrogates for personal data, keyed by ``SURROGATE_SECRET`` from the environment."""
-    return replace_personal_data(docs, os.environ.get("SURROGATE_SECRET", "demonstration"))
+    """Documents with surrogates for personal data, keyed by ``SURROGATE_SECRET`` or a random secret."""
+    return replace_personal_data(docs, own_secret())
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
