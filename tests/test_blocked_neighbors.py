@@ -66,3 +66,43 @@ def test_block_product_equals_a_matrix_product(monkeypatch, same):
         product.add(*some)
     assert len(keys) > 1 and sum(map(len, keys)) == len(set(key))
     assert np.allclose(product.sums[0].reshape(12, 12), values[0] @ values[0 if same else 1].T)
+
+
+@pytest.mark.parametrize("sparse_cells", [0, 10 ** 9])
+@pytest.mark.parametrize("same, corated", [(True, False), (False, False), (True, True), (False, True)])
+def test_sorted_and_tiled_products_find_the_same(monkeypatch, sparse_cells, same, corated):
+    monkeypatch.setattr(blocked_neighbors, "SPARSE_CELLS", sparse_cells)
+    monkeypatch.setattr(blocked_neighbors, "PRODUCTS_AT_ONCE", 50)
+    monkeypatch.setattr(blocked_neighbors, "ROWS_AT_ONCE", 40)
+    rng = np.random.default_rng(8)
+    values = rng.integers(-1, 3, (2, 23, 30)) / 2 * (held := rng.random((2, 23, 30)) < 0.3)
+    cells = [(k, side, at, values[side, at, k]) for k in range(30) for side in range(1 if same else 2)
+             for at in rng.permutation(23) if held[side, at, k]]
+    key, side, at, value = map(np.array, zip(*cells))
+    columns = [np.zeros(len(key), np.int32), key, np.full(len(key), same), side == 1, at + 100 * side, value]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c[i:i + 9]) for c in columns], list("abcdef")) for i in range(0, len(key), 9)]
+    found = sorted((r["src_id"], -r["score"], r["dst_id"], r["support"])
+                   for batch in blocked_neighbors._search(4, corated, 5)(iter(batches)) for r in batch.to_pylist())
+    expected, other = [], 0 if same else 1
+    for s in range(1 if same else 2):
+        a, b = (0, other) if s == 0 else (other, 0)
+        support = held[a].astype(int) @ held[b].T
+        sums = values[a] @ values[b].T
+        if corated:
+            norms = np.sqrt(values[a] ** 2 @ held[b].T) * np.sqrt(held[a] @ values[b].T ** 2)
+            sums = np.divide(sums, norms, out=np.zeros_like(sums), where=norms != 0)
+        for i in range(23):
+            pairs = [(-(round(sums[i, j], 9) + 0.0), j + 100 * b, support[i, j]) for j in range(23)
+                     if support[i, j] and not (same and i == j)]
+            expected += [(i + 100 * a, *pair) for pair in sorted(pairs)[:4]]
+    assert found == sorted(expected)
+
+
+def test_copies_of_an_interaction_do_not_grow_with_the_members(spark, monkeypatch):
+    blocks = []
+    monkeypatch.setattr(blocked_neighbors, "block_count",
+                        lambda *args, count=blocked_neighbors.block_count: blocks.append(count(*args)) or blocks[-1])
+    entries = spark.range(3000).selectExpr("id AS movie_id", "id DIV 2 AS user_id")
+    found = nearest_members(entries, "movie_id", "user_id", entries["user_id"] * 0 + 1.0, 3, block_members=16)
+    assert found.where("dst_id = src_id + 1 - 2 * (src_id % 2) AND sim = 1.0 AND rank = 1").count() == 3000
+    assert blocks[0] < 20
