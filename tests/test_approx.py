@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import approx_neighbors
 from reelrank.operators.approx_neighbors import (
     approx_item_neighbors_sampled,
     approx_movie_vector_neighbors,
@@ -237,3 +238,14 @@ def test_histories_are_capped_only_on_request(spark, tmp_path):
         assert movies() == 5
     finally:
         spark.conf.unset(jobs.HISTORY_CAP_SETTING)
+
+
+def test_approx_user_neighbors_form_no_table_of_pairs(spark, monkeypatch):
+    def pairs(*_):
+        raise AssertionError("users of a bucket became rows for each pair")
+
+    monkeypatch.setattr(approx_neighbors, "within_group_pairs", pairs)
+    rated = spark.range(400).selectExpr("id DIV 4 AS user_id", "id % 4 + 4 * (id DIV 8) AS movie_id", "4.0D AS rating")
+    found = approx_user_neighbors(rated, 3, block_rows=16).collect()
+    # Every two users have the same four movies; nobody else shares any.
+    assert sorted((r.src_id, r.dst_id, round(r.sim, 9), r.rank) for r in found) == [(u, u ^ 1, 1.0, 1) for u in range(100)]

@@ -82,7 +82,7 @@ def test_sorted_and_tiled_products_find_the_same(monkeypatch, sparse_cells, same
     columns = [np.zeros(len(key), np.int32), key, np.full(len(key), same), side == 1, at + 100 * side, value]
     batches = [pa.RecordBatch.from_arrays([pa.array(c[i:i + 9]) for c in columns], list("abcdef")) for i in range(0, len(key), 9)]
     found = sorted((r["src_id"], -r["score"], r["dst_id"], r["support"])
-                   for batch in blocked_neighbors._search(4, corated, 5)(iter(batches)) for r in batch.to_pylist())
+                   for batch in blocked_neighbors.search_pieces(4, corated, 5)(iter(batches)) for r in batch.to_pylist())
     expected, other = [], 0 if same else 1
     for s in range(1 if same else 2):
         a, b = (0, other) if s == 0 else (other, 0)
