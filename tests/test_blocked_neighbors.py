@@ -7,12 +7,14 @@ import pyarrow as pa
 import pytest
 
 from reelrank.operators import blocked_neighbors
+from reelrank.operators.approx_neighbors import approx_item_neighbors_sampled
 from reelrank.operators.blocked_neighbors import BlockProduct, nearest_members
 from reelrank.operators.cleaning import rating_matrix
-from reelrank.operators.interactions import filter_min_history
+from reelrank.operators.interactions import filter_min_history, item_cooccurrence
 from reelrank.operators.recommend import item_neighbors_corated, item_neighbors_iuf, user_neighbors_cosine
 from reelrank.operators.similarity import (
     item_similarity_corated,
+    item_similarity_cosine,
     item_similarity_iuf,
     top_k_neighbors,
     user_similarity_cosine,
@@ -106,3 +108,43 @@ def test_copies_of_an_interaction_do_not_grow_with_the_members(spark, monkeypatc
     found = nearest_members(entries, "movie_id", "user_id", entries["user_id"] * 0 + 1.0, 3, block_members=16)
     assert found.where("dst_id = src_id + 1 - 2 * (src_id % 2) AND sim = 1.0 AND rank = 1").count() == 3000
     assert blocks[0] < 20
+
+
+@pytest.mark.parametrize("sparse_cells", [0, 10 ** 9])
+@pytest.mark.parametrize("corated", [False, True])
+def test_links_are_complete_and_come_once(monkeypatch, sparse_cells, corated):
+    monkeypatch.setattr(blocked_neighbors, "SPARSE_CELLS", sparse_cells)
+    monkeypatch.setattr(blocked_neighbors, "PRODUCTS_AT_ONCE", 50)
+    monkeypatch.setattr(blocked_neighbors, "ROWS_AT_ONCE", 7)
+    rng = np.random.default_rng(4)
+    held = rng.random((46, 30)) < 0.2
+    values = rng.integers(-1, 3, (46, 30)) / 2 * held
+    found = []
+    # Members 0 to 22 are one block and 23 to 45 the other: each with itself, then both with each other.
+    for same, members in ((True, range(23)), (True, range(23, 46)), (False, range(46))):
+        cells = [(k, at, values[at, k]) for at in members for k in rng.permutation(30) if held[at, k]]
+        key, at, value = map(np.array, zip(*cells))
+        columns = [np.zeros(len(key), np.int32), key, np.full(len(key), same), (at >= 23) & (not same), at, value]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c[i:i + 9]) for c in columns], list("abcdef")) for i in range(0, len(key), 9)]
+        found += [tuple(r.values()) for batch in blocked_neighbors.link_pieces(corated, 5)(iter(batches)) for r in batch.to_pylist()]
+    expected = []
+    for i in range(46):
+        for j in range(i + 1, 46):
+            both = held[i] & held[j]
+            norms = np.sqrt((values[i, both] ** 2).sum() * (values[j, both] ** 2).sum()) if corated else 1.0
+            if both.any():
+                expected.append((i, j, values[i] @ values[j] / norms if norms else 0.0, both.sum()))
+    assert [(a, b, n) for a, b, _, n in sorted(found)] == [(a, b, n) for a, b, _, n in expected]
+    assert np.allclose([r[2] for r in sorted(found)], [r[2] for r in expected])
+
+
+@pytest.mark.parametrize("similarity", [item_cooccurrence, item_similarity_iuf, item_similarity_corated, item_similarity_cosine,
+                                        user_similarity_cosine, approx_item_neighbors_sampled])
+def test_neither_pairs_nor_their_sums_are_shuffled(ratings, similarity):
+    plan = similarity(rating_matrix(ratings))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
+def test_nearest_neighbours_are_not_sorted_on_disk(ratings):
+    plan = nearest_members(ratings, "movie_id", "user_id", ratings["rating"], 3)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.split("MapInArrow")[1]
