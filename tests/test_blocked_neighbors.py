@@ -19,6 +19,7 @@ from reelrank.operators.similarity import (
     top_k_neighbors,
     user_similarity_cosine,
 )
+from reelrank.plans.evaluation import evaluate_item_implicit, parity_split
 from tests.conftest import rows
 
 
@@ -148,3 +149,9 @@ def test_neither_pairs_nor_their_sums_are_shuffled(ratings, similarity):
 def test_nearest_neighbours_are_not_sorted_on_disk(ratings):
     plan = nearest_members(ratings, "movie_id", "user_id", ratings["rating"], 3)._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan.split("MapInArrow")[1]
+
+
+def test_evaluated_lists_are_computed_once(ratings):
+    train, test = parity_split(rating_matrix(ratings))
+    plan = evaluate_item_implicit(train, test, 3, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan
