@@ -151,6 +151,12 @@ def test_nearest_neighbours_are_not_sorted_on_disk(ratings):
     assert "Sort" not in plan.split("MapInArrow")[1]
 
 
+@pytest.mark.parametrize("query", [item_neighbors_iuf, lambda r: item_similarity_cosine(rating_matrix(r))])
+def test_interactions_are_not_copied_for_every_block(ratings, query):
+    plan = query(ratings)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan.split("MapInArrow")[1]
+
+
 def test_evaluated_lists_are_computed_once(ratings):
     train, test = parity_split(rating_matrix(ratings))
     plan = evaluate_item_implicit(train, test, 3, 3)._jdf.queryExecution().executedPlan().toString()
