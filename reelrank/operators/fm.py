@@ -5,7 +5,7 @@ averaged with Spark aggregates.  The exact mean gradient, which needs every
 parameter for every row, is summed in each task with NumPy matrix products
 before Spark adds the tasks' sums.  Model tables are small parameter tables
 (one row per model).
-Training uses MLlib's distributed ``FMClassifier``.
+Training takes full-batch steps along these gradients.
 """
 
 from __future__ import annotations
@@ -101,6 +101,11 @@ class Parameters(NamedTuple):
         w = np.array(row["w"], float)
         return cls(float(row["w0"]), w, np.array(row["v"], float).reshape(len(w), -1))
 
+    def moved(self, step: np.ndarray) -> Parameters:
+        """The parameters with ``step`` added, which is in the order of :meth:`gradient_sum`."""
+        n = 1 + self.w.size
+        return Parameters(self.w0 + step[0], self.w + step[1:n], self.v + step[n:].reshape(self.v.shape))
+
     def gradient_sum(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The summed gradient over examples ``x`` with labels ``y`` of -1 and 1: w0, w, then v row by row."""
         q, x2 = x @ self.v, x * x
@@ -110,31 +115,55 @@ class Parameters(NamedTuple):
         return np.concatenate([[g.sum()], x.T @ g, (x.T @ (g[:, None] * q) - self.v * (x2.T @ g)[:, None]).ravel()])
 
 
-def _gradient_entries(examples: DataFrame, models: list[Parameters]) -> DataFrame:
-    """``model, pos, value, n_rows``: each entry of the models' summed gradients, and the number of examples in it.
+def _packed(examples: DataFrame) -> DataFrame:
+    """``n_features, x, y``: the examples of a batch in one row, as the bytes of their features and of labels of -1 and 1.
+
+    Training reads the examples again for every step; in this form a step costs
+    little more than its arithmetic.  Examples with a null in them are left out.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["features"])
+            for length in pc.unique(lengths):
+                part = batch.filter(pc.equal(lengths, length))
+                y = 2.0 * part["label"].to_numpy() - 1.0
+                yield pa.record_batch({"n_features": pa.array([length.as_py()], pa.int32()),
+                                       "x": pa.array([part["features"].flatten().to_numpy().tobytes()], pa.binary()),
+                                       "y": pa.array([y.tobytes()], pa.binary())})
+    whole = examples.where(F.forall("features", lambda value: value.isNotNull()) & F.col("label").isNotNull())
+    return (whole.select(F.col("features").cast("array<double>"), F.col("label").cast("double"))
+            .mapInArrow(pack, "n_features int, x binary, y binary"))
+
+
+def _gradient_sums(packed: DataFrame, models: list[Parameters]) -> DataFrame:
+    """``model, n_rows, total``: each task's summed gradient of every model, and the number of examples in it.
 
     The parameters go to each task once, and a task sends back one array per model
     however many examples it reads.  An example with another number of features than
-    the model, or with a null feature, has no defined output and adds nothing.
+    the model has no defined output and adds nothing.
     """
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, counts = [0.0] * len(models), [0] * len(models)
         for batch in batches:
-            lengths = pc.list_value_length(batch["features"])
-            for i, model in enumerate(models):
-                part = batch.filter(pc.equal(lengths, len(model.w)))
-                if part.num_rows:
-                    x = part["features"].flatten().to_numpy().reshape(part.num_rows, -1)
-                    totals[i] = totals[i] + model.gradient_sum(x, 2.0 * part["label"].to_numpy() - 1.0)
-                    counts[i] += part.num_rows
+            for length, *data in zip(*(batch[name] for name in ("n_features", "x", "y"))):
+                x, y = (np.frombuffer(column.as_buffer()) for column in data)
+                for i, model in enumerate(models):
+                    if length.as_py() == len(model.w):
+                        totals[i] = totals[i] + model.gradient_sum(x.reshape(len(y), -1), y)
+                        counts[i] += len(y)
         seen = [i for i, n in enumerate(counts) if n]
         yield pa.record_batch({"model": pa.array(seen, pa.int32()), "n_rows": pa.array([counts[i] for i in seen], pa.int64()),
                                "total": pa.array([totals[i].tolist() for i in seen], pa.list_(pa.float64()))})
-    whole = examples.where(F.forall("features", lambda value: value.isNotNull()) & F.col("label").isNotNull())
-    return (whole.select(F.col("features").cast("array<double>"), F.col("label").cast("double"))
-            .mapInArrow(sums, "model int, n_rows long, total array<double>")
-            .select("model", "n_rows", F.posexplode("total").alias("pos", "value"))
-            .groupBy("model", "pos").agg(F.sum("value").alias("value"), F.sum("n_rows").alias("n_rows")))
+    return packed.mapInArrow(sums, "model int, n_rows long, total array<double>")
+
+
+def _mean_gradients(packed: DataFrame, models: list[Parameters]) -> list[np.ndarray]:
+    """The mean gradient of every model, 0 without examples; the driver adds one small array per task and model."""
+    totals, counts = [np.zeros(1 + model.w.size + model.v.size) for model in models], [0] * len(models)
+    for row in _gradient_sums(packed, models).collect():
+        totals[row["model"]] += row["total"]
+        counts[row["model"]] += row["n_rows"]
+    return [total / max(n, 1) for total, n in zip(totals, counts)]
 
 
 def fm_gradient(examples: DataFrame, models: DataFrame) -> DataFrame:
@@ -149,7 +178,10 @@ def fm_gradient(examples: DataFrame, models: DataFrame) -> DataFrame:
     shapes = examples.sparkSession.createDataFrame(
         [(i, row["model_id"], *model.v.shape) for i, (row, model) in enumerate(zip(rows, parameters))],
         "model int, model_id long, n int, k int")
-    entries = (_gradient_entries(examples, parameters).join(F.broadcast(shapes), "model")
+    entries = (_gradient_sums(_packed(examples), parameters)
+               .select("model", "n_rows", F.posexplode("total").alias("pos", "value"))
+               .groupBy("model", "pos").agg(F.sum("value").alias("value"), F.sum("n_rows").alias("n_rows"))
+               .join(F.broadcast(shapes), "model")
                .withColumn("gradient", F.col("value") / F.col("n_rows")))
     pos, n, k = F.col("pos"), F.col("n"), F.col("k")
     v_index = pos - n - F.lit(1)
@@ -171,15 +203,11 @@ def fm_gradient_descent(examples: DataFrame, start: DataFrame, steps: int = 10,
     numbers as the models have parameters.
     """
     examples = written_once(examples.select("features", "label"), "descent-examples")
+    packed = written_once(_packed(examples), "packed-examples")
     rows = start.select("model_id", *MODEL_COLUMNS).collect()
     models = [Parameters.of(row) for row in rows]
     for _ in range(steps):
-        means = [np.zeros(1 + model.w.size + model.v.size) for model in models]
-        for entry in _gradient_entries(examples, models).collect():
-            means[entry["model"]][entry["pos"]] = entry["value"] / entry["n_rows"]
-        models = [Parameters(model.w0 - learning_rate * mean[0], model.w - learning_rate * mean[1:1 + model.w.size],
-                             model.v - learning_rate * mean[1 + model.w.size:].reshape(model.v.shape))
-                  for model, mean in zip(models, means)]
+        models = [model.moved(-learning_rate * mean) for model, mean in zip(models, _mean_gradients(packed, models))]
     final = examples.sparkSession.createDataFrame(
         [(row["model_id"], float(model.w0), model.w.tolist(), model.v.tolist()) for row, model in zip(rows, models)],
         "model_id long, w0 double, w array<double>, v array<array<double>>")
@@ -188,33 +216,50 @@ def fm_gradient_descent(examples: DataFrame, start: DataFrame, steps: int = 10,
 
 # ---------------------------------------------------------------- training
 
-def fm_fit(examples: DataFrame, factors: int = 8, step_size: float = 0.01,
-           max_iter: int = 100, seed: int = 1, init_std: float = 0.2,
-           solver: str = "adamW") -> DataFrame:
-    """Train a second-order FM (logistic loss, no regularisation) and return ``w0, w, v``.
+#: Decay of the averaged gradients and of their squares, and what keeps the divisor from 0 (Kingma and Ba, *Adam*, ICLR 2015).
+ADAM_DECAYS, ADAM_EPSILON = (0.9, 0.999), 1e-8
 
-    Training runs in MLlib's ``FMClassifier``: every iteration is a
-    distributed gradient aggregation over the examples.  Factors start from
-    independent seeded normal draws.  Only the fitted parameters, whose size
-    depends on the feature and factor counts and not on the data, come back
-    to the driver to form the one-row model table.
-    """
-    from pyspark.ml.classification import FMClassifier
-    from pyspark.ml.functions import array_to_vector
 
+def fm_fit_sizes(examples: DataFrame, factors: list[int], step_size: float = 0.01, max_iter: int = 100,
+                 seed: int = 1, init_std: float = 0.2, solver: str = "adamW") -> DataFrame:
+    """Train a second-order FM (logistic loss, no regularisation) for each number of ``factors``: ``factors, w0, w, v``.
+
+    All models are trained side by side: a step is one pass over the examples,
+    which are written once as packed batches, and yields the exact mean gradient
+    of every model.  Factors start from independent seeded normal draws, and the
+    steps are those of MLlib's ``FMClassifier`` with the solvers ``adamW`` and ``gd``.
+    """
+    if solver not in ("adamW", "gd"):
+        raise ValueError(f"unknown solver {solver!r}")
     spark = examples.sparkSession
-    data = examples.select(array_to_vector("features").alias("features"),
-                           F.col("label").cast("double").alias("label"))
-    estimator = FMClassifier(featuresCol="features", labelCol="label", factorSize=factors,
-                             fitIntercept=True, fitLinear=True, regParam=0.0,
-                             miniBatchFraction=1.0, initStd=init_std, maxIter=max_iter,
-                             stepSize=step_size, tol=0.0, solver=solver, seed=seed)
-    fitted = estimator.fit(data)
-    w = [float(x) for x in fitted.linear.toArray()]
-    v = [[float(x) for x in row] for row in fitted.factors.toArray()]
-    return spark.createDataFrame(
-        [(float(fitted.intercept), w, v)],
-        "w0 double, w array<double>, v array<array<double>>")
+    packed = written_once(_packed(examples), "packed-examples")
+    widths = [row["n_features"] for row in packed.select("n_features").distinct().collect()]
+    if len(widths) != 1:
+        raise ValueError(f"examples must all have the same number of features, found {sorted(widths)}")
+    models = []
+    for k in factors:
+        draws = spark._jvm.java.util.Random(seed)
+        v = np.array([draws.nextGaussian() * init_std for _ in range(widths[0] * k)]).reshape(widths[0], k)
+        models.append(Parameters(0.0, np.zeros(widths[0]), v))
+    moments = [[np.zeros(1 + model.w.size + model.v.size) for _ in ADAM_DECAYS] for model in models]
+    for i in range(1, max_iter + 1):
+        for m, mean in enumerate(_mean_gradients(packed, models)):
+            if solver == "gd":
+                step = mean / np.sqrt(i)
+            else:
+                moments[m] = [decay * old + (1 - decay) * new for decay, old, new in zip(ADAM_DECAYS, moments[m], (mean, mean * mean))]
+                first, second = (moment / (1 - decay ** i) for decay, moment in zip(ADAM_DECAYS, moments[m]))
+                step = first / (np.sqrt(second) + ADAM_EPSILON)
+            models[m] = models[m].moved(-step_size * step)
+    return spark.createDataFrame([(k, float(model.w0), model.w.tolist(), model.v.tolist()) for k, model in zip(factors, models)],
+                                 "factors int, w0 double, w array<double>, v array<array<double>>")
+
+
+def fm_fit(examples: DataFrame, factors: int = 8, step_size: float = 0.01,
+           max_iter: int = 100, seed: int = 1, init_std: float = 0.2,
+           solver: str = "adamW") -> DataFrame:
+    """Train one model as :func:`fm_fit_sizes` does and return ``w0, w, v``."""
+    return fm_fit_sizes(examples, [factors], step_size, max_iter, seed, init_std, solver).drop("factors")
 
 
 def holdout_report(examples: DataFrame, model: DataFrame) -> DataFrame:

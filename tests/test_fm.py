@@ -131,3 +131,25 @@ def test_fit_learns_xor_and_agrees_with_mllib_scoring(spark):
     for r in scored.collect():
         assert 0.0 <= r["probability"] <= 1.0
         assert r["probability"] == pytest.approx(1 / (1 + math.exp(-r["raw"])))
+
+
+def test_fit_equals_mllib_in_one_pass_for_all_sizes(spark, monkeypatch):
+    from pyspark.ml.classification import FMClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    rng = np.random.default_rng(3)
+    x = rng.random((400, 3))
+    rows = [(str(i), float(a * b > 0.3), [a, b, c]) for i, (a, b, c) in enumerate(x.tolist())]
+    examples = spark.createDataFrame(rows, EXAMPLE_DDL).repartition(5)
+    passes = []
+    gradients = fm._mean_gradients
+    monkeypatch.setattr(fm, "_mean_gradients", lambda packed, models: passes.append(len(models)) or gradients(packed, models))
+    for solver in ("adamW", "gd"):
+        found = {r["factors"]: r for r in fm.fm_fit_sizes(examples, [1, 4], 0.05, 12, 7, solver=solver).collect()}
+        for k in (1, 4):
+            expected = FMClassifier(factorSize=k, stepSize=0.05, maxIter=12, seed=7, initStd=0.2, tol=0.0, solver=solver).fit(
+                examples.select(array_to_vector("features").alias("features"), "label"))
+            assert found[k]["w0"] == pytest.approx(expected.intercept, abs=1e-9)
+            assert found[k]["w"] == pytest.approx(expected.linear.toArray().tolist(), abs=1e-9)
+            assert np.abs(np.array(found[k]["v"]) - expected.factors.toArray()).max() < 1e-9
+    assert passes == [2] * 24
