@@ -54,6 +54,17 @@ def test_examples_know_only_the_past(spark, data_dir):
         expected[(r["user_id"], r["movie_id"], r["rated_at"], float(r["rating"] >= 4), *features)] += 1
     got = rating_training_examples(spark.createDataFrame(data, ddl("ratings"))).collect()
     assert Counter((*r[:4], *r["features"]) for r in got) == expected
+    # Spread by day, some histories or all of them give the same examples.
+    for large in (0, 3):
+        spread = rating_training_examples(spark.createDataFrame(data, ddl("ratings")), large_history=large).collect()
+        assert Counter((*r[:4], *r["features"]) for r in spread) == expected
+
+
+def test_examples_sort_each_history_once(spark):
+    """Ratings go to their user and to their movie once, and no example is joined to its day."""
+    clean = spark.createDataFrame([], ddl("ratings"))
+    plan = rating_training_examples(clean)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2 and "Join Inner" not in plan
 
 
 def test_lists_are_filled_with_popular_unseen_movies(spark):
